@@ -544,3 +544,51 @@ SELECT grp, missing_pct, outlier_pct,
        CASE WHEN outlier_pct > 10 THEN 'iqr_or_winsorize' ELSE 'z_score' END AS treat
 FROM a
 """
+
+
+# ---------------------------------------------------------------- nearest-neighbour imputation
+
+
+def impute_knn_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill each missing salary bound from the five nearest postings that have it (exact search)."""
+    from jobprep.operators.knn import impute_knn
+
+    df = postings(spark, tables_dir).select(
+        "row_id", F.col("salary").getField("from").alias("lo"), F.col("salary").getField("to").alias("hi")
+    )
+    return impute_knn(df, "row_id", "lo", "hi", k=5, exact=True)
+
+
+def approx_knn_impute_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KNN salary imputation searching only the neighbouring buckets: one join, no refinement rounds.
+
+    A receiver whose true neighbours lie beyond the adjacent buckets gets the mean
+    of the nearer donors found there, or the column mean when none is found.
+    """
+    from jobprep.operators.knn import impute_knn
+
+    df = postings(spark, tables_dir).select(
+        "row_id", F.col("salary").getField("from").alias("lo"), F.col("salary").getField("to").alias("hi")
+    )
+    return impute_knn(df, "row_id", "lo", "hi", k=5, exact=False)
+
+
+_SQL_KNN_SIDE = """
+r{n} AS (SELECT DISTINCT {x} AS xv FROM x WHERE {miss} IS NULL AND {x} IS NOT NULL),
+d{n} AS (SELECT row_id, {miss} AS v, {x} AS a, s AS b FROM x WHERE {miss} IS NOT NULL),
+c{n} AS (SELECT r.xv, d.v, d.row_id,
+                CASE WHEN d.a IS NULL THEN 3.0 * ((r.xv - d.b) * (r.xv - d.b))
+                     ELSE 1.5 * ((r.xv - d.a) * (r.xv - d.a) + (r.xv - d.b) * (r.xv - d.b)) END AS d2
+         FROM r{n} r, d{n} d),
+k{n} AS (SELECT xv, avg(v) AS fill FROM (
+           SELECT *, row_number() OVER (PARTITION BY xv ORDER BY d2, row_id) AS rn FROM c{n}) WHERE rn <= 5
+         GROUP BY xv)
+"""
+IMPUTE_KNN_SALARY_SQL = (
+    'WITH x AS (SELECT row_id, CAST(salary."from" AS DOUBLE) AS f, CAST(salary."to" AS DOUBLE) AS t, '
+    + SQL_MID_DEFAULT + " AS s FROM vacancies), m AS (SELECT avg(f) AS mf, avg(t) AS mt, avg(s) AS ms FROM x), "
+    + _SQL_KNN_SIDE.format(n="f", x="t", miss="f") + ", " + _SQL_KNN_SIDE.format(n="t", x="f", miss="t")
+    + """SELECT x.row_id, coalesce(x.f, kf.fill, m.mf) AS salary_from, coalesce(x.t, kt.fill, m.mt) AS salary_to,
+       coalesce(x.s, m.ms) AS salary
+FROM x CROSS JOIN m LEFT JOIN kf ON x.f IS NULL AND x.t = kf.xv LEFT JOIN kt ON x.t IS NULL AND x.f = kt.xv"""
+)

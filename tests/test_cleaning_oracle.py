@@ -75,3 +75,34 @@ def test_approx_flags_differ_only_between_fences(spark, sf001):
     assert len(approx) == len(exact)
     differ = [r for r in approx if r["outlier"] != exact[r["row_id"]]]
     assert len(differ) <= 0.02 * len(approx)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_knn_matches_brute_force(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    assert_same(c.impute_knn_salary(spark, tables), tables, c.IMPUTE_KNN_SALARY_SQL)
+
+
+def test_knn_hand_case(spark):
+    from jobprep.operators.knn import impute_knn
+
+    # Receivers (no lower bound) at 100 and 1e6; donors spread so the far receiver needs wider rounds.
+    rows = [(1, 90, 110), (2, 95, 105), (3, 100, None), (4, 120, 130), (5, 10, 20), (6, 200, 220),
+            (7, None, 100), (8, None, 1_000_000), (9, None, None), (10, 900_000, None)]
+    df = spark.createDataFrame(rows, "k long, lo long, hi long")
+    out = {r.k: r for r in impute_knn(df, "k", "lo", "hi").collect()}
+
+    def brute(x):
+        donors = []
+        for k, lo, hi in rows:
+            if lo is None:
+                continue
+            s = (lo + hi) / 2 if hi is not None else lo
+            d2 = 3 * (x - s) ** 2 if hi is None else 1.5 * ((x - hi) ** 2 + (x - s) ** 2)
+            donors.append((d2, k, lo))
+        return sum(v for _, _, v in sorted(donors)[:5]) / 5
+
+    assert out[7].salary_from == pytest.approx(brute(100))
+    assert out[8].salary_from == pytest.approx(brute(1_000_000))
+    assert out[9].salary == pytest.approx(sum([100, 100, 100, 125, 15, 210, 100, 1_000_000, 900_000]) / 9)
+    assert out[1].salary_from == 90 and out[3].salary_to is not None
