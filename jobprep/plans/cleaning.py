@@ -592,3 +592,25 @@ IMPUTE_KNN_SALARY_SQL = (
        coalesce(x.s, m.ms) AS salary
 FROM x CROSS JOIN m LEFT JOIN kf ON x.f IS NULL AND x.t = kf.xv LEFT JOIN kt ON x.t IS NULL AND x.f = kt.xv"""
 )
+
+
+# ---------------------------------------------------------------- isolation forest
+
+
+def flag_isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag the 5% most isolated salaries with an isolation forest of 100 trees."""
+    from jobprep.operators.forest import flag_isolation_forest as forest
+
+    df = _s(spark, tables_dir, "row_id")
+    return forest(df, "s", "row_id").select("row_id", F.col("s").alias("salary"), "score", "outlier")
+
+
+def replace_forest_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace isolation-forest outlier salaries with their profession's median salary."""
+    from jobprep.operators.forest import flag_isolation_forest as forest
+
+    df = _s(spark, tables_dir, "row_id", "search_query")
+    flags = forest(df, "s", "row_id").select("row_id", F.col("outlier").alias("_out"))
+    j = df.join(flags, "row_id", "left").withColumn("_out", F.coalesce("_out", F.lit(False)))
+    out = outliers.replace_with_group_median(j, "s", "_out", "search_query", "salary")
+    return out.select("row_id", "salary", "replaced")
