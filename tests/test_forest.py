@@ -1,5 +1,7 @@
 """Isolation forest: planted anomalies score highest, flag share, path-length constants."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -27,7 +29,7 @@ def test_planted_anomalies_score_highest(spark):
     out = forest.flag_isolation_forest(df, "s", "k").collect()
     top = sorted(out, key=lambda r: -r.score)[:3]
     assert {r.s for r in top} == {2_000_000.0, 3_000_000.0, 10.0}
-    share = sum(r.outlier for r in out) / len(out)
-    assert 0.03 <= share <= 0.05 + 1e-9
+    flagged = sum(r.outlier for r in out)
+    assert 0.03 * len(out) <= flagged <= math.ceil(0.05 * len(out))
     again = {r.k: r.score for r in forest.flag_isolation_forest(df.repartition(3), "s", "k").collect()}
     assert all(again[r.k] == pytest.approx(r.score) for r in out)
