@@ -614,3 +614,17 @@ def replace_forest_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = df.join(flags, "row_id", "left").withColumn("_out", F.coalesce("_out", F.lit(False)))
     out = outliers.replace_with_group_median(j, "s", "_out", "search_query", "salary")
     return out.select("row_id", "salary", "replaced")
+
+
+def impute_iterative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill missing salary bounds and midpoint by rounds of Bayesian ridge regression on the others."""
+    from jobprep.functions.salary import midpoint
+    from jobprep.operators.iterative import impute_iterative as iterate
+
+    s = F.col("salary")
+    df = postings(spark, tables_dir).select(
+        "row_id",
+        s.getField("from").cast("double").alias("salary_from"),
+        s.getField("to").cast("double").alias("salary_to"),
+    ).withColumn("salary", midpoint("salary_from", "salary_to"))
+    return iterate(df, "row_id", ["salary_from", "salary_to", "salary"], max_iter=10)
