@@ -12,14 +12,18 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import one_row
+from jobprep.operators.stats import one_row, row_positions
 
 
 def first_appearance_codes(df: DataFrame, col: str, order_key: str, by: str | None = None) -> DataFrame:
     """Dictionary ``(by?, col, code)``: codes 0, 1, ... by the first ``order_key`` of each value."""
     keys = ([by] if by else []) + [col]
     d = df.where(F.col(col).isNotNull()).groupBy(*keys).agg(F.min(order_key).alias("_first"))
-    w = Window.partitionBy(*([by] if by else [])).orderBy("_first")
+    if by is None:
+        # First appearances are distinct row ids, so the code is the position in their order,
+        # numbered in equi-depth buckets rather than in one task.
+        return row_positions(d, "_first", name="_code").select(*keys, F.col("_code").cast("long"))
+    w = Window.partitionBy(by).orderBy("_first")
     return d.select(*keys, (F.row_number().over(w) - 1).cast("long").alias("_code"))
 
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import one_row
+from jobprep.operators.stats import row_positions
 
 
 def missing_overall(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -56,39 +53,6 @@ def missing_by_group(df: DataFrame, value: str, dims: list[str]) -> DataFrame:
     ).select("dim", "grp", "rows", "missing", (F.lit(100.0) * F.col("missing") / F.col("rows")).alias("percent"))
 
 
-def row_positions(df: DataFrame, key: str, name: str = "pos", rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """0-based position of every row in ``key`` order, for a unique numeric key.
-
-    The key range is cut into equi-depth buckets from approximate quantiles, so no
-    task holds more than about ``rows_per_bucket`` rows however the keys are spread.
-    Per-bucket counts give each bucket's offset (a table of at most a few thousand
-    rows per billion input rows); the position is offset plus rank within bucket.
-    """
-    r = one_row(df, F.count(F.lit(1)).alias("n"))
-    n = r["n"]
-    nb = max(1, math.ceil(n / rows_per_bucket))
-    if nb > 1:
-        probs = [i / nb for i in range(1, nb)]
-        cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * nb))))
-        splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
-        keyed = df.withColumn("_kd", F.col(key).cast("double"))
-        bucketed = Bucketizer(splits=splits, inputCol="_kd", outputCol="_bucket").transform(keyed).drop("_kd")
-    else:
-        bucketed = df.withColumn("_bucket", F.lit(0.0))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_c").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    within = Window.partitionBy("_bucket").orderBy(key)
-    # ``offsets`` has one row per bucket, a number fixed above from the row count.
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, F.col("_off") + F.row_number().over(within) - 1)
-        .drop("_bucket", "_off")
-    )
-
-
 def missing_map(df: DataFrame, key: str, cols: list[str], block: int = 1000) -> DataFrame:
     """Null rate per column for consecutive blocks of ``block`` rows in ``key`` order."""
     flags = df.select(key, *[F.col(c).isNull().cast("int").alias(f"n_{i}") for i, c in enumerate(cols)])
