@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobprep.context import output_dir
-from jobprep.functions.salary import both_bounds_midpoint, default_midpoint
+from jobprep.functions.salary import both_bounds_midpoint
 from jobprep.operators import encode, impute, missing, outliers
 from jobprep.operators.stats import strictly_outside
 from jobprep.plans.common import SQL_MID_BOTH, SQL_MID_DEFAULT, postings, with_default_salary

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobprep.context import read_table
 from jobprep.functions.salary import both_bounds_midpoint, default_midpoint, nonzero_midpoint
@@ -39,6 +38,3 @@ SQL_MID_BOTH = (
     f"CASE WHEN {SQL_LO} IS NOT NULL AND {SQL_HI} IS NOT NULL THEN {SQL_MID_NONZERO} END"
 )
 
-
-def sel(*cols):
-    return [F.col(c) for c in cols]

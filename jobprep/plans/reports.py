@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from jobprep.context import output_dir
 from jobprep.operators import summary
 from jobprep.plans.common import (
-    SQL_HI,
-    SQL_LO,
     SQL_MID_BOTH,
     SQL_MID_DEFAULT,
     SQL_MID_NONZERO,

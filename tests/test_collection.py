@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobprep.functions.board import description_sections, parse_price, posted_date
 from jobprep.plans import collection as C
-from jobprep.sources.html import Marked, scan_page
+from jobprep.sources.html import scan_page
 from tests.oracle import assert_same
 
 CASES = [
