@@ -145,7 +145,16 @@ def cleaning_variants(df: DataFrame) -> DataFrame:
     return stacked.withColumnRenamed("s", "salary")
 
 
-def evaluate_variants(df: DataFrame) -> DataFrame:
+def best_combination_variant(df: DataFrame) -> DataFrame:
+    """Group-mean fill followed by winsorizing at the 5th and 95th percentiles (all rows kept)."""
+    base = df.select("row_id", "source", "search_query", "s")
+    filled = imputed_columns(base).select("row_id", "source", "search_query", F.col("group_mean").alias("s"))
+    out = outliers.winsorize(filled, "s", "s")
+    return out.select(F.lit("group_mean_winsorize").alias("variant"), "row_id", "source", "search_query",
+                      F.col("s").alias("salary"))
+
+
+def evaluate_variants(df: DataFrame, build=cleaning_variants) -> DataFrame:
     """Per variant: salary statistics, and RMSE and R^2 of a least-squares salary model on one hold-out set.
 
     The hold-out rows are a seeded hash share of the rows with an original
@@ -153,7 +162,7 @@ def evaluate_variants(df: DataFrame) -> DataFrame:
     their original salary.  Features are source and profession indicators.
     """
     spark = df.sparkSession
-    variants = reliable_checkpoint(cleaning_variants(df))
+    variants = reliable_checkpoint(build(df))
     held = F.pmod(F.xxhash64(F.lit(HOLDOUT_SEED), F.col("row_id")), F.lit(HOLDOUT_SHARE)) == 0
     cats = df.select(
         "row_id", F.coalesce("source", F.lit("(none)")).alias("src"),
@@ -197,6 +206,13 @@ def evaluate_cleaning_variants(spark: SparkSession, tables_dir: str) -> DataFram
     return evaluate_variants(df)
 
 
+def best_cleaning_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combination found best: group-mean fill, winsorizing and category indicators in the model,
+    scored like the other cleaning variants on the same hold-out set."""
+    df = with_default_salary(postings(spark, tables_dir)).select("row_id", "source", "search_query", "s")
+    return evaluate_variants(df, build=best_combination_variant)
+
+
 def profile_and_compare_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole profiling job: missing-value profile, outlier report, method comparison and
     recommendations, saved together in one folder.  Returns one row per saved report."""

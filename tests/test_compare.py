@@ -29,3 +29,11 @@ def test_evaluate_variants(spark, sf001):
 def test_profile_saves_all_reports(spark, sf001):
     rows = {r.report: r.rows for r in C.profile_and_compare_cleaning(spark, sf001).collect()}
     assert rows["method_comparison"] == 9 and rows["missing_overall"] == 1
+
+
+def test_best_combination_uses_same_holdout(spark, sf001):
+    best = C.best_cleaning_combination(spark, sf001).collect()
+    assert len(best) == 1 and best[0].variant == "group_mean_winsorize"
+    rows = {r.variant: r for r in C.evaluate_cleaning_variants(spark, sf001).collect()}
+    assert best[0].n == rows["group_mean"].n
+    assert best[0].std <= rows["group_mean"].std
