@@ -507,7 +507,7 @@ FROM b LEFT JOIN a ON a.source = b.source
 
 
 def recommend_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One cleaning verdict per source and overall from the missing and IQR-outlier rates."""
+    """One cleaning recommendation per source and overall from the missing and IQR-outlier rates."""
     df = _s(spark, tables_dir, "source")
     tagged = df.select("s", F.explode(F.array(F.lit("all"), F.col("source"))).alias("grp"))
     fences = outliers.group_fences(tagged, "s", "grp")

@@ -27,7 +27,7 @@ def with_both_salary(df: DataFrame, name: str = "s") -> DataFrame:
     return df.withColumn(name, both_bounds_midpoint("salary"))
 
 
-# SQL fragments for the reference queries: the three midpoints of ``salary``.
+# SQL fragments for the statements that state the jobs' results: the three midpoints of ``salary``.
 SQL_LO = 'CAST(salary."from" AS DOUBLE)'
 SQL_HI = 'CAST(salary."to" AS DOUBLE)'
 SQL_MID_DEFAULT = f"coalesce(({SQL_LO} + {SQL_HI}) / 2, {SQL_LO}, {SQL_HI})"
