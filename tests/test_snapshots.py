@@ -27,6 +27,7 @@ def test_matches_sql(spark, data_root, folder, job, sql):
 
 
 def test_json_array_elements_skip_non_objects(spark):
+    # Made-up snapshot bodies, including deliberately cut-off and wrong-shaped ones.
     rows = [("f1", '[{"id":"1"}, 5, null, {"id":"2","b":"ё"}, "{\\"id\\":\\"3\\"}", [1]]'), ("f2", '[{"id": "9"'),
             ("f3", '{"id": "x"}'), ("f4", "[]")]
     files = spark.createDataFrame(rows, "path string, body string")
@@ -37,6 +38,7 @@ def test_json_array_elements_skip_non_objects(spark):
 
 
 def test_latest_prefers_trimmed(spark):
+    # Made-up snapshot paths.
     rows = [("landing/api/api_vacancies_20250102_000000.json", "[]"),
             ("landing/api/api_vacancies_20250101_000000_trimmed.json", "[]"),
             ("landing/board/board_jobs_20250101_000000.json", "[]"),
