@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import one_row, row_positions
+from jobprep.operators.stats import one_row, ordered_positions, row_positions
 
 
 def first_appearance_codes(df: DataFrame, col: str, order_key: str, by: str | None = None) -> DataFrame:
@@ -23,8 +23,8 @@ def first_appearance_codes(df: DataFrame, col: str, order_key: str, by: str | No
         # First appearances are distinct row ids, so the code is the position in their order,
         # numbered in equi-depth buckets rather than in one task.
         return row_positions(d, "_first", name="_code").select(*keys, F.col("_code").cast("long"))
-    w = Window.partitionBy(by).orderBy("_first")
-    return d.select(*keys, (F.row_number().over(w) - 1).cast("long").alias("_code"))
+    coded = ordered_positions(d, [F.asc("_first")], "_code", by=[by])
+    return coded.select(*keys, F.col("_code").cast("long"))
 
 
 def factorize(df: DataFrame, cols: list[str], order_key: str, by: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def binary_encode(df: DataFrame, col: str) -> DataFrame:
     d = df.where(F.col(col).isNotNull()).select(col).distinct()
     k = one_row(d, F.count(F.lit(1)).alias("k"))["k"]
     bits = max(1, math.ceil(math.log2(k))) if k else 1
-    codes = d.select(col, (F.row_number().over(Window.orderBy(col)) - 1).alias("_code"))
+    codes = ordered_positions(d, [F.asc(col)], "_code", n=k)
     out = df.join(codes, col, "left")
     return out.withColumns(
         {f"{col}_bit{b}": F.shiftright(F.col("_code"), b).bitwiseAND(1).cast("int") for b in range(bits)}

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from jobprep.context import reliable_checkpoint
+
 
 def one_row(df: DataFrame, *aggs: Column) -> Row:
     """Run one global aggregate and return its single row."""
@@ -63,3 +65,52 @@ def row_positions(df: DataFrame, key: str, name: str = "pos", rows_per_bucket: i
         .withColumn(name, F.col("_off") + F.row_number().over(within) - 1)
         .drop("_bucket", "_off")
     )
+
+
+def ordered_positions(df: DataFrame, order: list[Column], name: str = "pos", by: list[str] | None = None,
+                      rows_per_task: int = 1_000_000, n: int | None = None) -> DataFrame:
+    """0-based position of every row in ``order``, restarting in each ``by`` group.
+
+    The order should be total (end it with a unique column) for repeatable numbers.
+    Up to ``rows_per_task`` rows (``n``, counted when not given) are numbered by a
+    window, which runs one task per ``by`` group.  Beyond that the rows are
+    range-partitioned on ``by`` and ``order`` into tasks of about ``rows_per_task``
+    rows, sorted inside each task and checkpointed with their in-task index, which
+    fixes the partitioning.  Each task's row count gives its offset, and a group's
+    first position is subtracted from every row of the group, so a hot group is
+    numbered across many tasks.
+    """
+    by = by or []
+    if n is None:
+        n = one_row(df, F.count(F.lit(1)).alias("n"))["n"]
+    if n <= rows_per_task:
+        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w) - 1)
+    keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
+    parts = max(2, math.ceil(n / rows_per_task))
+    # monotonically_increasing_id holds the task number in its upper 31 bits and the
+    # row's index inside the sorted task in its lower 33 bits.
+    tagged = reliable_checkpoint(
+        df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_idx", F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    )
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(
+            F.sum("_c").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    # ``offsets`` has one row per range partition, a number fixed above from the row count.
+    out = tagged.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_off") + F.col("_idx"))
+    out = out.drop("_mid", "_part", "_idx", "_off")
+    if not by:
+        return out
+    starts = out.groupBy(*[F.col(b).alias(f"_g{i}") for i, b in enumerate(by)]).agg(F.min(name).alias("_start"))
+    cond = [out[b].eqNullSafe(starts[f"_g{i}"]) for i, b in enumerate(by)]
+    return out.join(starts, cond).withColumn(name, F.col(name) - F.col("_start")).drop(
+        "_start", *[f"_g{i}" for i in range(len(by))]
+    )

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import one_row
+from jobprep.operators.stats import one_row, ordered_positions
 
 
 def _trunc(c):
@@ -49,21 +49,19 @@ def category_summary(df: DataFrame, key: str, value: str, name: str = "professio
     descending, then key ascending.  The percent is rounded half-up to one decimal.
     """
     v = F.col(value)
-    # Group with the null key kept so the total needs no second scan; the window
-    # runs over the aggregated groups (one row per distinct key), not over rows.
+    # Group with the null key kept so the total comes from the groups, not a second scan of the rows.
     groups = df.groupBy(F.col(key).alias(name)).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(v).alias("with_salary"),
         F.coalesce(_trunc(F.avg(v)), F.lit(0).cast("long")).alias("mean_salary"),
     )
-    everything = Window.partitionBy()
-    out = groups.withColumn("_total", F.sum("rows").over(everything)).where(F.col(name).isNotNull())
-    out = out.withColumn(
-        "percent", F.round(F.lit(1000.0) * F.col("rows") / F.col("_total"), 0) / 10
+    r = one_row(groups, F.sum("rows").alias("total"), F.count(F.col(name)).alias("keys"))
+    out = groups.where(F.col(name).isNotNull()).withColumn(
+        "percent", F.round(F.lit(1000.0) * F.col("rows") / F.lit(r["total"]).cast("double"), 0) / 10
     )
-    w = Window.orderBy(F.desc("rows"), F.asc(name))
-    return out.select(
-        F.row_number().over(w).alias("rank"), name, "rows", "with_salary", "mean_salary", "percent"
+    ranked = ordered_positions(out, [F.desc("rows"), F.asc(name)], "_pos", n=r["keys"])
+    return ranked.select(
+        (F.col("_pos") + 1).cast("int").alias("rank"), name, "rows", "with_salary", "mean_salary", "percent"
     )
 
 
@@ -99,8 +97,8 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
-    return out.withColumn("rank", F.row_number().over(w))
+    ranked = ordered_positions(out, [F.desc("n"), F.asc("value")], "_pos", by=["column"])
+    return ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def top_values(df: DataFrame, col: str, k: int = 10, name: str | None = None) -> DataFrame:
@@ -145,8 +143,8 @@ def rank_groups_by_mean(df: DataFrame, key: str, value: str, name: str = "profes
         .groupBy(F.col(key).alias(name))
         .agg(F.avg(value).alias("mean_salary"), F.count(F.lit(1)).alias("rows"))
     )
-    w = Window.orderBy(F.desc_nulls_last("mean_salary"), F.asc(name))
-    return g.select(F.row_number().over(w).alias("rank"), name, "mean_salary", "rows")
+    ranked = ordered_positions(g, [F.desc_nulls_last("mean_salary"), F.asc(name)], "_pos")
+    return ranked.select((F.col("_pos") + 1).cast("int").alias("rank"), name, "mean_salary", "rows")
 
 
 def histogram(df: DataFrame, value: str, bins: int = 30, by: str | None = None) -> DataFrame:
