@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from jobprep.operators.stats import one_row
+from jobprep.operators.stats import global_quantiles, one_row
 
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = "tree int, node int, split double, left int, right int, depth int, size long"
@@ -120,5 +120,6 @@ def flag_isolation_forest(df: DataFrame, value: str, key: str, contamination: fl
     """Rows with a value, their forest score and ``outlier`` = score above the cut."""
     nodes, m = fit_forest(df, value, key, n_trees=n_trees, seed=seed)
     scored = score_forest(df.where(F.col(value).isNotNull()), value, nodes, m)
-    cut = one_row(scored, F.percentile("score", 1.0 - contamination).alias("c"))["c"]
+    q = global_quantiles(scored, "score", [1.0 - contamination])
+    cut = q[0] if q else None
     return scored.withColumn("outlier", F.coalesce(F.col("score") > F.lit(cut), F.lit(False)))

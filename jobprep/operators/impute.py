@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import one_row
+from jobprep.operators.stats import global_quantiles, one_row
 
 
 def impute_mean(df: DataFrame, value: str, out: str = "salary", flag: str = "filled") -> DataFrame:
@@ -23,8 +23,8 @@ def impute_mean(df: DataFrame, value: str, out: str = "salary", flag: str = "fil
 
 def impute_median(df: DataFrame, value: str, out: str = "salary", flag: str = "filled") -> DataFrame:
     """Fill null ``value`` with the exact interpolated median of its known values."""
-    m = one_row(df, F.median(value).alias("m"))["m"]
-    fill = F.lit(m).cast("double")
+    med = global_quantiles(df, value, [0.5])
+    fill = F.lit(med[0] if med else None).cast("double")
     return df.withColumn(out, F.coalesce(F.col(value), fill)).withColumn(
         flag, F.col(value).isNull() & fill.isNotNull()
     )

@@ -9,24 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import clamp, one_row, strictly_outside
+from jobprep.operators.stats import clamp, global_quantiles, one_row, quantiles, strictly_outside
 
 
 def global_fences(df: DataFrame, value: str, k: float = 1.5, approx: bool = False) -> tuple:
     """Tukey fences from quartiles of the non-null values (exact interpolated, or approximate)."""
-    probs = F.array(F.lit(0.25), F.lit(0.75))
-    q = F.percentile_approx(value, probs, 10000) if approx else F.percentile(F.col(value), probs)
-    r = one_row(df.where(F.col(value).isNotNull()), q.alias("q"))
-    if r["q"] is None:
+    if approx:
+        probs = F.array(F.lit(0.25), F.lit(0.75))
+        r = one_row(df.where(F.col(value).isNotNull()), F.percentile_approx(value, probs, 10000).alias("q"))
+        q = None if r["q"] is None else [float(x) for x in r["q"]]
+    else:
+        q = global_quantiles(df, value, [0.25, 0.75])
+    if q is None:
         return None, None
-    q1, q3 = float(r["q"][0]), float(r["q"][1])
+    q1, q3 = q
     return q1 - k * (q3 - q1), q3 + k * (q3 - q1)
 
 
 def group_fences(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
     """Per group: interpolated quartiles and fences, one row per group key."""
-    q = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75)))
-    g = df.where(F.col(value).isNotNull()).groupBy(by).agg(q.alias("_q"))
+    g = quantiles(df, value, [0.25, 0.75], by=[by])
     iqr = F.col("_q")[1] - F.col("_q")[0]
     return g.select(by, (F.col("_q")[0] - k * iqr).alias("_lo"), (F.col("_q")[1] + k * iqr).alias("_hi"))
 
@@ -98,8 +100,7 @@ def clip_iqr(df: DataFrame, value: str, out: str, k: float = 1.5) -> DataFrame:
 
 def winsorize(df: DataFrame, value: str, out: str, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
     """Limit values to two interpolated percentiles; every row stays."""
-    r = one_row(df, F.percentile(F.col(value), F.array(F.lit(lower), F.lit(upper))).alias("p"))
-    p = r["p"] or [None, None]
+    p = global_quantiles(df, value, [lower, upper]) or [None, None]
     return df.withColumn(out, clamp(F.col(value), _lit(p[0]), _lit(p[1])))
 
 
@@ -113,8 +114,8 @@ def replace_with_group_median(df: DataFrame, value: str, flag: str, key: str, ou
 
     A null group key gives null.  ``replaced`` marks the flagged rows.
     """
-    med = df.where(F.col(value).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(
-        F.median(value).alias("_med")
+    med = quantiles(df.where(F.col(key).isNotNull()), value, [0.5], by=[key]).select(
+        key, F.col("_q")[0].alias("_med")
     )
     j = df.join(med, key, "left")
     return j.withColumn(out, F.when(F.col(flag), F.col("_med")).otherwise(F.col(value))).withColumn(

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import one_row, ordered_positions
+from jobprep.operators.stats import global_quantiles, one_row, ordered_positions, quantiles
 
 
 def _trunc(c):
@@ -21,11 +21,12 @@ def _trunc(c):
 def overall_summary(df: DataFrame, value: str) -> DataFrame:
     """Row count, non-null count, and mean, median, min and max truncated to whole numbers."""
     v = F.col(value)
+    med = global_quantiles(df, value, [0.5])
     return df.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count(v).alias("with_salary"),
         _trunc(F.avg(v)).alias("mean_salary"),
-        _trunc(F.median(v)).alias("median_salary"),
+        _trunc(F.lit(med[0] if med else None).cast("double")).alias("median_salary"),
         _trunc(F.min(v)).alias("min_salary"),
         _trunc(F.max(v)).alias("max_salary"),
     )
@@ -34,11 +35,15 @@ def overall_summary(df: DataFrame, value: str) -> DataFrame:
 def source_summary(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per key: rows, rows with a value, truncated mean and interpolated median."""
     v = F.col(value)
-    return df.groupBy(key).agg(
+    g = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(v).alias("with_salary"),
         _trunc(F.avg(v)).alias("mean_salary"),
-        _trunc(F.median(v)).alias("median_salary"),
+    )
+    med = quantiles(df, value, [0.5], by=[key]).select(F.col(key).alias("_k"), F.col("_q")[0].alias("_m"))
+    # The null key is a group of its own, so it is matched null-safely.
+    return g.join(med, g[key].eqNullSafe(med["_k"]), "left").select(
+        key, "rows", "with_salary", "mean_salary", _trunc(F.col("_m")).alias("median_salary")
     )
 
 
@@ -231,7 +236,7 @@ def box_stats(df: DataFrame, value: str, dims: list[tuple[str, str | None]]) ->
 
     ``dims`` lists ``(dim_name, column)``; a ``None`` column means one group 'all'.
     The rows are tagged once per grouping (an ``explode`` of a short array) so
-    every grouping shares one scan and two aggregations.
+    every grouping shares one scan and the same aggregations.
     """
     v = F.col(value)
     vals = df.where(v.isNotNull())
@@ -242,10 +247,8 @@ def box_stats(df: DataFrame, value: str, dims: list[tuple[str, str | None]]) ->
     tagged = vals.select(v.alias("s"), F.explode(F.array(*tags)).alias("t")).select(
         "s", "t.dim", "t.grp"
     ).where(F.col("grp").isNotNull())
-    q = tagged.groupBy("dim", "grp").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("s", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"),
-    ).select(
+    sizes = tagged.groupBy("dim", "grp").agg(F.count(F.lit(1)).alias("n"))
+    q = sizes.join(quantiles(tagged, "s", [0.25, 0.5, 0.75], by=["dim", "grp"], out="qs"), ["dim", "grp"]).select(
         "dim", "grp", "n",
         F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
     ).withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(

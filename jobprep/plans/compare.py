@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobprep.context import output_dir, reliable_checkpoint
 from jobprep.operators import impute, outliers
-from jobprep.operators.stats import clamp, one_row
+from jobprep.operators.stats import clamp, one_row, quantiles
 from jobprep.plans import cleaning
 from jobprep.plans.common import SQL_MID_DEFAULT, postings, with_default_salary
 
@@ -48,18 +48,24 @@ def compare_methods(df: DataFrame, key: str = "search_query") -> DataFrame:
     wide = imputed_columns(df)
     stats = one_row(
         wide,
-        *[F.percentile(F.col(i), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q_{i}") for i in IMPUTERS],
         *[F.avg(i).alias(f"m_{i}") for i in IMPUTERS],
         *[F.stddev_pop(i).alias(f"sd_{i}") for i in IMPUTERS],
     )
-    medians = wide.where(F.col(key).isNotNull()).groupBy(key).agg(
-        *[F.median(i).alias(f"med_{i}") for i in IMPUTERS]
+    # The imputed columns side by side in long form, so one quantile job serves all three.
+    long = wide.select(key, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("imputer"), F.col(i).alias("v")) for i in IMPUTERS
+    ])).alias("x")).select(key, "x.*")
+    quartiles = {r["imputer"]: r["_q"] for r in quantiles(long, "v", [0.25, 0.75], by=["imputer"]).collect()}
+    medians = (
+        quantiles(long.where(F.col(key).isNotNull()), "v", [0.5], by=[key, "imputer"])
+        .groupBy(key).pivot("imputer", IMPUTERS).agg(F.first(F.col("_q")[0]))
+        .withColumnsRenamed({i: f"med_{i}" for i in IMPUTERS})
     )
     j = wide.join(medians, key, "left")
     parts = []
     for i in IMPUTERS:
         v = F.col(i)
-        q = stats[f"q_{i}"]
+        q = quartiles.get(i)
         lo = hi = None
         if q is not None:
             lo, hi = q[0] - 1.5 * (q[1] - q[0]), q[1] + 1.5 * (q[1] - q[0])
@@ -73,12 +79,13 @@ def compare_methods(df: DataFrame, key: str = "search_query") -> DataFrame:
         parts += [F.struct(F.lit(i).alias("imputer"), F.lit(t).alias("treatment"), treated[t].alias("v"))
                   for t in TREATMENTS]
     stacked = j.select(F.explode(F.array(*parts)).alias("x")).select("x.*")
-    return stacked.groupBy("imputer", "treatment").agg(
+    k = ["imputer", "treatment"]
+    med = quantiles(stacked, "v", [0.5], by=k).select(*k, F.col("_q")[0].alias("median"))
+    return stacked.groupBy(*k).agg(
         F.count_if(F.col("v").isNull()).alias("still_missing"),
         F.avg("v").alias("mean"),
-        F.median("v").alias("median"),
         F.stddev_samp("v").alias("std"),
-    )
+    ).join(med, k, "left").select(*k, "still_missing", "mean", "median", "std")
 
 
 def compare_cleaning_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,10 +181,10 @@ def evaluate_variants(df: DataFrame, build=cleaning_variants) -> DataFrame:
         OneHotEncoder(inputCols=["src_i", "prof_i"], outputCols=["src_v", "prof_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["src_v", "prof_v"], outputCol="features"),
     ]).fit(cats)
+    med = quantiles(variants, "salary", [0.5], by=["variant"]).select("variant", F.col("_q")[0].alias("median"))
     stats = variants.groupBy("variant").agg(
-        F.count("salary").alias("n"), F.avg("salary").alias("mean"),
-        F.median("salary").alias("median"), F.stddev_samp("salary").alias("std"),
-    )
+        F.count("salary").alias("n"), F.avg("salary").alias("mean"), F.stddev_samp("salary").alias("std"),
+    ).join(med, "variant", "left").select("variant", "n", "mean", "median", "std")
     test = encoder.transform(holdout).select("features", F.col("s").alias("label"))
     scores = []
     names = [r["variant"] for r in stats.select("variant").collect()]  # eight names
