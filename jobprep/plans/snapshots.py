@@ -104,9 +104,17 @@ def combined_from_snapshots(files: DataFrame) -> DataFrame:
     return normalize.combine_sources(api_out, board_out).select(*COMBINED_COLUMNS)
 
 
-def _combined_root(spark: SparkSession, tables_dir: str) -> str:
+def _combined_root(spark: SparkSession, tables_dir: str, files: DataFrame) -> str:
+    """Folder of the saved combined tables built from the current snapshot choice.
+
+    The key hashes the table folder and the chosen files' paths, modification times
+    and lengths (a scan of file metadata only, one row per prefix), so a new or
+    changed snapshot file leads to a new build instead of a stale reuse.
+    """
     root = spark.conf.get(OUTPUT_KEY, None) or os.path.join(checkpoint_dir(spark), "output")
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    chosen = snapshots.latest_per_prefix(files.select("path", "modified_at", "length"), SNAPSHOT_PREFIXES)
+    marks = sorted(f"{r['path']}|{r['modified_at']}|{r['length']}" for r in chosen.collect())
+    key = hashlib.sha1("\n".join([os.path.abspath(tables_dir), *marks]).encode()).hexdigest()[:16]
     return os.path.join(root, f"combined_postings-{key}")
 
 
@@ -122,16 +130,15 @@ def _existing_snapshots(spark: SparkSession, root: str) -> list[str]:
 
 
 def build_combined_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reuse the newest saved combined table, else build it from the snapshots and save it.
+    """Reuse the newest saved combined table built from the same snapshot files, else build and save it.
 
-    As in the original workflow there is no staleness check: a saved table is
-    reused as long as one exists.  Unreadable snapshot files are reported beside it.
+    Unreadable snapshot files are reported beside the table.
     """
-    root = _combined_root(spark, tables_dir)
+    files = _dumps(spark, tables_dir)
+    root = _combined_root(spark, tables_dir, files)
     found = _existing_snapshots(spark, root)
     if found:
         return spark.read.parquet(f"{root}/{found[-1]}")
-    files = _dumps(spark, tables_dir)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
     snapshots.invalid_arrays(files).write.mode("overwrite").parquet(f"{root}-unreadable/{stamp}")
     combined_from_snapshots(files).write.mode("errorifexists").parquet(f"{root}/combined_{stamp}")
