@@ -10,7 +10,8 @@ target, so each step is one Spark aggregate of shifted sums and products (the
 shift by the starting means keeps the sums well conditioned); the evidence
 updates for the noise and weight precisions run on the driver on a d-by-d
 matrix, and the prediction is a column expression.  The state is checkpointed
-every round so the plan does not grow.
+every round so the plan does not grow; it carries the round's starting values,
+so the change between rounds is one aggregate rather than a join.
 """
 
 from __future__ import annotations
@@ -68,8 +69,10 @@ def impute_iterative(df: DataFrame, key: str, cols: list[str], max_iter: int = 1
     )
     state = reliable_checkpoint(state)
     todo = [c for c in order if r[f"n_{c}"] and means[c] is not None]
+    prev = {c: f"_prev_{c}" for c in cols}
     for _ in range(max_iter if todo else 0):
-        before = state
+        # The round's starting values ride along in the same rows, so the change needs no join.
+        state = state.withColumns({prev[c]: F.col(c) for c in cols})
         for c in todo:
             others = [o for o in cols if o != c]
             sh = {o: F.col(o) - F.lit(means[o] or 0.0) for o in cols}
@@ -102,9 +105,9 @@ def impute_iterative(df: DataFrame, key: str, cols: list[str], max_iter: int = 1
             state = state.withColumn(c, F.when(F.col(f"_miss_{c}"), pred).otherwise(F.col(c)))
         state = reliable_checkpoint(state)
         change = one_row(
-            state.alias("a").join(before.alias("b"), key),
-            F.max(F.greatest(*[F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) for c in cols])).alias("d"),
+            state, F.max(F.greatest(*[F.abs(F.col(c) - F.col(prev[c])) for c in cols])).alias("d")
         )["d"]
+        state = state.drop(*prev.values())
         if change is not None and change < scale:
             break
     return state.select(key, *cols)
