@@ -5,20 +5,26 @@ Distance between a receiver and a donor uses the features both have:
 ``sqrt(3 / shared * sum of squared differences)``; a missing cell takes the plain
 mean of that feature over the ``k`` nearest donors (ties by smaller row id).
 
-Missing patterns make this a one-dimensional search.  A row that lacks one
-bound has the other bound and the midpoint, both equal to one value ``x``; a
-donor then sits at ``x``-distance ``3 (x - c)^2 + e`` with ``c`` its centre and
-``e >= 0``, so ``3 (x - c)^2`` bounds the distance from below.  A row with no
-bound shares nothing with any donor and takes the column mean without a join.
-
-The exact search buckets donors by ``c``.  Each round joins every pending
-receiver value with the donors of its own and both neighbouring buckets, keeps
-its ``k`` nearest (a per-task group limit runs before the shuffle), and settles
-the receivers whose ``k``-th distance is below the lower bound of every donor
-outside the searched buckets.  The rest go to the next round on a coarser grid, at
-least four times as wide and wide enough for the radius their candidates imply; once three buckets cover all donors every receiver is settled.  Donors
-with identical coordinates tie on distance, so only the ``k`` with the smallest
-row ids are kept per coordinate pair; receivers are deduplicated by value.
+Missing patterns make this a two-dimensional search.  A row that lacks one
+bound has the other bound and the midpoint, both equal to one value ``x``.  A
+donor with shared features ``a`` and ``b`` has centre ``c = (a + b) / 2`` and
+half-spread ``e = |a - b| / 2``, and sits at squared distance
+``3 (x - c)^2 + 3 e^2`` from ``x``: the point ``(x, 0)`` is searched among the
+donors' ``(c, e)``.  A row with no bound shares nothing with any donor and takes
+the column mean without a join.
+
+The exact search puts donors on a square grid over ``(c, e)``.  Each round
+joins every pending receiver value with the donors of the cells in its own and
+both neighbouring centre columns and the two lowest spread rows, keeps its
+``k`` nearest (a per-task group limit runs before the shuffle), and settles the
+receivers whose ``k``-th distance is below the lower bound of every donor
+outside the searched cells.  The rest go to the next round on a coarser grid, at
+least four times as wide and wide enough for the radius their candidates imply;
+once the searched cells cover all donors every receiver is settled.  Donors with
+identical coordinates tie on distance, so only the ``k`` with the smallest row
+ids are kept per coordinate pair, and many ranges sharing one centre spread over
+the spread rows instead of piling into one cell.  Receivers are deduplicated by
+value.
 """
 
 from __future__ import annotations
@@ -50,31 +56,39 @@ def nearest_mean(receivers: DataFrame, donors: DataFrame, k: int = 5, exact: boo
     ``a`` may be null (one shared feature).  Receivers with no donor get no row.
     With ``exact=False`` a single round over the neighbouring buckets is used.
     """
-    d = donors.withColumn("c", F.coalesce((F.col("a") + F.col("b")) / 2, F.col("b")))
+    d = donors.withColumn("c", F.coalesce((F.col("a") + F.col("b")) / 2, F.col("b"))).withColumn(
+        "e", F.coalesce(F.abs(F.col("a") - F.col("b")) / 2, F.lit(0.0))
+    )
     d = d.withColumn("_r", F.row_number().over(Window.partitionBy("a", "b").orderBy("rid")))
     d = reliable_checkpoint(d.where(F.col("_r") <= k).drop("_r"))
-    r = one_row(d, F.count(F.lit(1)).alias("n"), F.min("c").alias("lo"), F.max("c").alias("hi"))
+    r = one_row(d, F.count(F.lit(1)).alias("n"), F.min("c").alias("lo"), F.max("c").alias("hi"),
+                F.max("e").alias("top"))
     spark = receivers.sparkSession
     empty = spark.createDataFrame([], "x double, value double")
     if not r["n"]:
         return empty
-    lo, hi = float(r["lo"]), float(r["hi"])
+    lo, hi, top = float(r["lo"]), float(r["hi"]), float(r["top"])
     span = max(hi - lo, 1.0)
     width = max(span * donors_per_bucket / r["n"], 1e-9)
     pending = reliable_checkpoint(receivers.select("x").distinct())
     settled = []
     for round_no in range(64):
-        db = d.withColumn("bk", F.floor(F.col("c") / width))
+        db = d.withColumn("bk", F.floor(F.col("c") / width)).withColumn("be", F.floor(F.col("e") / width))
         x = F.col("x")
-        rb = pending.withColumn("bx", F.floor(x / width)).select(
-            "x", "bx", F.explode(F.array(F.col("bx") - 1, F.col("bx"), F.col("bx") + 1)).alias("bk")
+        cells = F.array(*[
+            F.struct((F.col("bx") + dk).alias("bk"), F.lit(de).cast("long").alias("be"))
+            for dk in (-1, 0, 1) for de in (0, 1)
+        ])
+        rb = pending.withColumn("bx", F.floor(x / width)).select("x", "bx", F.explode(cells).alias("_cell")).select(
+            "x", "bx", "_cell.bk", "_cell.be"
         )
-        cand = rb.join(db, "bk").withColumn("d2", _dist2(x))
+        cand = rb.join(db, ["bk", "be"]).withColumn("d2", _dist2(x))
         agg = _top_k(cand, k).groupBy("x", "bx").agg(
             F.count(F.lit(1)).alias("cnt"), F.max("d2").alias("dk"), F.avg("v").alias("value")
         )
-        gap = F.least(x - (F.col("bx") - 1) * width, (F.col("bx") + 2) * width - x)
-        whole = ((F.col("bx") - 1) * width <= lo) & ((F.col("bx") + 2) * width > hi)
+        # Donors outside the searched cells are farther in centre or have a spread of at least 2 widths.
+        gap = F.least(x - (F.col("bx") - 1) * width, (F.col("bx") + 2) * width - x, F.lit(2 * width))
+        whole = ((F.col("bx") - 1) * width <= lo) & ((F.col("bx") + 2) * width > hi) & F.lit(2 * width > top)
         done = whole | ((F.col("cnt") >= k) & (F.col("dk") < F.lit(3.0) * gap * gap))
         if not exact or round_no == 63:
             done = F.lit(True)

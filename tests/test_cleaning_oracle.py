@@ -106,3 +106,37 @@ def test_knn_hand_case(spark):
     assert out[8].salary_from == pytest.approx(brute(1_000_000))
     assert out[9].salary == pytest.approx(sum([100, 100, 100, 125, 15, 210, 100, 1_000_000, 900_000]) / 9)
     assert out[1].salary_from == 90 and out[3].salary_to is not None
+
+
+def test_knn_many_ranges_sharing_one_centre(spark):
+    from jobprep.operators.knn import impute_knn
+
+    # Made-up salaries: 600 ranges all centred on 100000 with growing spread, a few other
+    # donors, and receivers on either side lacking one bound.
+    rows = [(i, 100_000 - 10 * i, 100_000 + 10 * i) for i in range(600)]
+    rows += [(1000 + i, 50_000 + 997 * i, 52_000 + 997 * i) for i in range(100)]
+    rows += [(2000 + i, None, 60_000 + 1_500 * i) for i in range(40)]
+    rows += [(3000 + i, 70_000 + 1_300 * i, None) for i in range(40)]
+    rows += [(4000, None, 100_000), (4001, 100_003, None), (4002, None, None)]
+    df = spark.createDataFrame(rows, "k long, lo long, hi long").repartition(4)
+    out = {r.k: r for r in impute_knn(df, "k", "lo", "hi").collect()}
+
+    def mid(lo, hi):
+        return (lo + hi) / 2 if lo is not None and hi is not None else (lo if hi is None else hi)
+
+    def brute(x, known, other):
+        donors = []
+        for row in rows:
+            k, v, a = row[0], row[known], row[other]
+            if v is None:
+                continue
+            b = mid(row[1], row[2])
+            d2 = 3 * (x - b) ** 2 if a is None else 1.5 * ((x - a) ** 2 + (x - b) ** 2)
+            donors.append((d2, k, v))
+        return sum(v for _, _, v in sorted(donors)[:5]) / 5
+
+    for k, lo, hi in rows:
+        if lo is None and hi is not None:
+            assert out[k].salary_from == pytest.approx(brute(hi, 1, 2)), k
+        if hi is None and lo is not None:
+            assert out[k].salary_to == pytest.approx(brute(lo, 2, 1)), k
