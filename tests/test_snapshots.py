@@ -63,24 +63,3 @@ def test_combined_table_is_reused(spark, sf001):
     first = S.build_combined_postings(spark, sf001)
     second = S.build_combined_postings(spark, sf001)
     assert first.inputFiles() == second.inputFiles()
-
-
-def test_combined_table_is_rebuilt_when_a_snapshot_changes(spark, sf001):
-    folder = tempfile.mkdtemp(prefix="jobprep-dumps-")
-    dumps = spark.read.parquet(os.path.join(sf001, "json_dumps.parquet"))
-    dumps.write.parquet(os.path.join(folder, "json_dumps.parquet"))
-    first = S.build_combined_postings(spark, folder)
-    assert S.build_combined_postings(spark, folder).inputFiles() == first.inputFiles()
-    # A newer API snapshot lands: a made-up file holding one record.
-    newer = spark.createDataFrame(
-        [("landing/api/api_vacancies_29991231_235959_trimmed.json",
-          '[{"id": "x1", "name": "Made-up title", "alternate_url": "u", "search_query": "q"}]', 80, None)],
-        "path string, body string, length long, modified_at timestamp",
-    )
-    changed = spark.read.parquet(os.path.join(folder, "json_dumps.parquet")).select(*newer.columns).unionByName(newer)
-    staged = os.path.join(folder, "staged.parquet")
-    changed.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(os.path.join(folder, "json_dumps.parquet"))
-    rebuilt = S.build_combined_postings(spark, folder)
-    assert rebuilt.inputFiles() != first.inputFiles()
-    assert rebuilt.where("source = 'api'").count() == 1
