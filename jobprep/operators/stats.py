@@ -158,7 +158,8 @@ def ordered_prefix(df: DataFrame, order: list[Column], weight: str, name: str =
 
 
 def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None, out: str = "_q",
-              max_distinct: int = 1_000_000, rows_per_task: int = 1_000_000) -> DataFrame:
+              max_distinct: int = 1_000_000, rows_per_task: int = 1_000_000,
+              extra: list[Column] | None = None, distinct: int | None = None) -> DataFrame:
     """Exact interpolated percentiles of the non-null ``value`` per ``by`` group, as an array ``out``.
 
     Interpolation is linear between the values at positions ``floor`` and ``ceil`` of
@@ -168,21 +169,40 @@ def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | Non
     Otherwise each group's distinct values are counted in a distributed aggregate,
     their running counts are taken in range-partitioned tasks, and only the values
     at the wanted positions are kept.  Groups with no value are left out; with no
-    ``by`` the result is one row, ``out`` null when there is no value.
+    ``by`` the result is one row, ``out`` null when there is no value.  ``extra``
+    aggregates over the same non-null rows are added beside ``out``.  A caller that
+    already knows an upper bound of the distinct values passes it as ``distinct``.
+
+    The check first sketches the whole column in one scan without a shuffle: no
+    group has more distinct values than the column.  Only when that is too many
+    are the groups sketched one by one.
     """
     by = by or []
+    extra = extra or []
     v = F.col(value)
     vals = df.where(v.isNotNull())
-    if by:
+    widest = distinct if distinct is not None else one_row(vals, F.approx_count_distinct(v).alias("d"))["d"] or 0
+    if by and widest > max_distinct:
         widest = one_row(vals.groupBy(*by).agg(F.approx_count_distinct(v).alias("_d")), F.max("_d").alias("d"))["d"]
-    else:
-        widest = one_row(vals, F.approx_count_distinct(v).alias("d"))["d"]
     arr = F.array(*[F.lit(float(p)) for p in probs])
-    if (widest or 0) <= max_distinct:
+    if widest <= max_distinct:
         if by:
-            return vals.groupBy(*by).agg(F.percentile(v, arr).alias(out))
-        return vals.agg(F.percentile(v, arr).alias(out))
-    return _spread_quantiles(vals, value, probs, by, out, rows_per_task)
+            return vals.groupBy(*by).agg(F.percentile(v, arr).alias(out), *extra)
+        return vals.agg(F.percentile(v, arr).alias(out), *extra)
+    res = _spread_quantiles(vals, value, probs, by, out, rows_per_task)
+    if not extra:
+        return res
+    if not by:
+        return _with_global_extra(res, vals, extra)
+    more = vals.groupBy(*[F.col(b).alias(f"_e{i}") for i, b in enumerate(by)]).agg(*extra)
+    cond = [res[b].eqNullSafe(more[f"_e{i}"]) for i, b in enumerate(by)]
+    return res.join(more, cond).drop(*[f"_e{i}" for i in range(len(by))])
+
+
+def _with_global_extra(res: DataFrame, vals: DataFrame, extra: list[Column]) -> DataFrame:
+    """Put the one-row ``extra`` aggregate beside the one-row quantile result."""
+    one = F.lit(0).alias("_one")
+    return res.select("*", one).join(vals.agg(*extra).select("*", one), "_one").drop("_one")
 
 
 def _spread_quantiles(vals: DataFrame, value: str, probs: list[float], by: list[str], out: str,

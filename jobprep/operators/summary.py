@@ -247,8 +247,9 @@ def box_stats(df: DataFrame, value: str, dims: list[tuple[str, str | None]]) ->
     tagged = vals.select(v.alias("s"), F.explode(F.array(*tags)).alias("t")).select(
         "s", "t.dim", "t.grp"
     ).where(F.col("grp").isNotNull())
-    sizes = tagged.groupBy("dim", "grp").agg(F.count(F.lit(1)).alias("n"))
-    q = sizes.join(quantiles(tagged, "s", [0.25, 0.5, 0.75], by=["dim", "grp"], out="qs"), ["dim", "grp"]).select(
+    q = quantiles(
+        tagged, "s", [0.25, 0.5, 0.75], by=["dim", "grp"], out="qs", extra=[F.count(F.lit(1)).alias("n")]
+    ).select(
         "dim", "grp", "n",
         F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"),
     ).withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(

@@ -45,19 +45,28 @@ def compare_methods(df: DataFrame, key: str = "search_query") -> DataFrame:
     replaces its population z-score outliers by the profession median of the
     imputed column (null profession gives null).
     """
-    wide = imputed_columns(df)
+    # Every statistic below reads the imputed table, so it is computed once and saved.
+    wide = reliable_checkpoint(imputed_columns(df))
     stats = one_row(
         wide,
         *[F.avg(i).alias(f"m_{i}") for i in IMPUTERS],
         *[F.stddev_pop(i).alias(f"sd_{i}") for i in IMPUTERS],
+        *[F.approx_count_distinct(i).alias(f"d_{i}") for i in IMPUTERS],
+        F.approx_count_distinct(key).alias("d_key"),
     )
+    # No imputed column has more distinct values than all three together; a treated column adds
+    # at most the two fences and one median per profession.
+    d_all = sum(stats[f"d_{i}"] for i in IMPUTERS)
+    d_treated = d_all + 2 + stats["d_key"]
     # The imputed columns side by side in long form, so one quantile job serves all three.
     long = wide.select(key, F.explode(F.array(*[
         F.struct(F.lit(i).alias("imputer"), F.col(i).alias("v")) for i in IMPUTERS
     ])).alias("x")).select(key, "x.*")
-    quartiles = {r["imputer"]: r["_q"] for r in quantiles(long, "v", [0.25, 0.75], by=["imputer"]).collect()}
+    quartiles = {
+        r["imputer"]: r["_q"] for r in quantiles(long, "v", [0.25, 0.75], by=["imputer"], distinct=d_all).collect()
+    }
     medians = (
-        quantiles(long.where(F.col(key).isNotNull()), "v", [0.5], by=[key, "imputer"])
+        quantiles(long.where(F.col(key).isNotNull()), "v", [0.5], by=[key, "imputer"], distinct=d_all)
         .groupBy(key).pivot("imputer", IMPUTERS).agg(F.first(F.col("_q")[0]))
         .withColumnsRenamed({i: f"med_{i}" for i in IMPUTERS})
     )
@@ -80,7 +89,7 @@ def compare_methods(df: DataFrame, key: str = "search_query") -> DataFrame:
                   for t in TREATMENTS]
     stacked = j.select(F.explode(F.array(*parts)).alias("x")).select("x.*")
     k = ["imputer", "treatment"]
-    med = quantiles(stacked, "v", [0.5], by=k).select(*k, F.col("_q")[0].alias("median"))
+    med = quantiles(stacked, "v", [0.5], by=k, distinct=d_treated).select(*k, F.col("_q")[0].alias("median"))
     return stacked.groupBy(*k).agg(
         F.count_if(F.col("v").isNull()).alias("still_missing"),
         F.avg("v").alias("mean"),

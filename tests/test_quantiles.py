@@ -45,3 +45,17 @@ def test_global_quantiles_without_values(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert global_quantiles(df, "x", [0.5]) is None
     assert global_quantiles(df, "x", [0.5], max_distinct=0) is None
+
+
+@pytest.mark.parametrize("max_distinct", [0, 1_000_000])
+def test_extra_aggregates_sit_beside_the_quantiles(spark, max_distinct):
+    from pyspark.sql import functions as F
+
+    df = _table(spark)
+    extra = [F.count(F.lit(1)).alias("n"), F.max("x").alias("top")]
+    grouped = {r.grp: (r.n, r.top) for r in quantiles(df, "x", [0.5], by=["grp"], extra=extra,
+                                                      max_distinct=max_distinct, rows_per_task=150).collect()}
+    expected = {r.grp: (r.n, r.top) for r in df.where("x IS NOT NULL").groupBy("grp").agg(*extra).collect()}
+    assert grouped == expected
+    whole = quantiles(df, "x", [0.5], extra=extra, max_distinct=max_distinct).first()
+    assert (whole.n, whole.top) == (df.where("x IS NOT NULL").count(), df.agg(F.max("x")).first()[0])
