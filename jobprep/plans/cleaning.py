@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobprep.context import output_dir
-from jobprep.functions.salary import both_bounds_midpoint
-from jobprep.operators import encode, impute, missing, outliers
+from jobprep.functions.salary import both_bounds_midpoint, midpoint
+from jobprep.functions.text import query_from_url
+from jobprep.operators import encode, forest, impute, iterative, knn, missing, outliers, summary
 from jobprep.operators.stats import strictly_outside
 from jobprep.plans.common import SQL_MID_BOTH, SQL_MID_DEFAULT, postings, with_default_salary
 
@@ -421,8 +422,6 @@ FROM x LEFT JOIN r ON x.region = r.region CROSS JOIN g
 
 def backfill_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give postings without a search query one from the url (API rows), else 'unknown'."""
-    from jobprep.functions.text import query_from_url
-
     df = postings(spark, tables_dir)
     q = F.coalesce(
         F.col("search_query"),
@@ -464,9 +463,7 @@ def clean_postings_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = output_dir(spark, "clean_postings")
     cleaned.write.mode("overwrite").parquet(f"{folder}/cleaned")
     saved = spark.read.parquet(f"{folder}/cleaned")
-    from jobprep.operators.summary import cleaning_audit as audit
-
-    audit(df, saved, "source").write.mode("overwrite").parquet(f"{folder}/audit")
+    summary.cleaning_audit(df, saved, "source").write.mode("overwrite").parquet(f"{folder}/audit")
     return saved
 
 
@@ -489,10 +486,8 @@ FROM k LEFT JOIN dq ON k.source = dq.source AND k.search_query = dq.search_query
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source: rows before and after the per-source cleaning, rows and percent removed."""
-    from jobprep.operators.summary import cleaning_audit as audit
-
     df = postings(spark, tables_dir)
-    return audit(df, clean_by_source(df), "source")
+    return summary.cleaning_audit(df, clean_by_source(df), "source")
 
 
 CLEANING_AUDIT_SQL = f"""
@@ -551,12 +546,10 @@ FROM a
 
 def impute_knn_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill each missing salary bound from the five nearest postings that have it (exact search)."""
-    from jobprep.operators.knn import impute_knn
-
     df = postings(spark, tables_dir).select(
         "row_id", F.col("salary").getField("from").alias("lo"), F.col("salary").getField("to").alias("hi")
     )
-    return impute_knn(df, "row_id", "lo", "hi", k=5, exact=True)
+    return knn.impute_knn(df, "row_id", "lo", "hi", k=5, exact=True)
 
 
 def approx_knn_impute_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -565,12 +558,10 @@ def approx_knn_impute_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     A receiver whose true neighbours lie beyond the adjacent buckets gets the mean
     of the nearer donors found there, or the column mean when none is found.
     """
-    from jobprep.operators.knn import impute_knn
-
     df = postings(spark, tables_dir).select(
         "row_id", F.col("salary").getField("from").alias("lo"), F.col("salary").getField("to").alias("hi")
     )
-    return impute_knn(df, "row_id", "lo", "hi", k=5, exact=False)
+    return knn.impute_knn(df, "row_id", "lo", "hi", k=5, exact=False)
 
 
 _SQL_KNN_SIDE = """
@@ -599,18 +590,15 @@ FROM x CROSS JOIN m LEFT JOIN kf ON x.f IS NULL AND x.t = kf.xv LEFT JOIN kt ON
 
 def flag_isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag the 5% most isolated salaries with an isolation forest of 100 trees."""
-    from jobprep.operators.forest import flag_isolation_forest as forest
-
     df = _s(spark, tables_dir, "row_id")
-    return forest(df, "s", "row_id").select("row_id", F.col("s").alias("salary"), "score", "outlier")
+    flagged = forest.flag_isolation_forest(df, "s", "row_id")
+    return flagged.select("row_id", F.col("s").alias("salary"), "score", "outlier")
 
 
 def replace_forest_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace isolation-forest outlier salaries with their profession's median salary."""
-    from jobprep.operators.forest import flag_isolation_forest as forest
-
     df = _s(spark, tables_dir, "row_id", "search_query")
-    flags = forest(df, "s", "row_id").select("row_id", F.col("outlier").alias("_out"))
+    flags = forest.flag_isolation_forest(df, "s", "row_id").select("row_id", F.col("outlier").alias("_out"))
     j = df.join(flags, "row_id", "left").withColumn("_out", F.coalesce("_out", F.lit(False)))
     out = outliers.replace_with_group_median(j, "s", "_out", "search_query", "salary")
     return out.select("row_id", "salary", "replaced")
@@ -618,13 +606,10 @@ def replace_forest_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_iterative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill missing salary bounds and midpoint by rounds of Bayesian ridge regression on the others."""
-    from jobprep.functions.salary import midpoint
-    from jobprep.operators.iterative import impute_iterative as iterate
-
     s = F.col("salary")
     df = postings(spark, tables_dir).select(
         "row_id",
         s.getField("from").cast("double").alias("salary_from"),
         s.getField("to").cast("double").alias("salary_to"),
     ).withColumn("salary", midpoint("salary_from", "salary_to"))
-    return iterate(df, "row_id", ["salary_from", "salary_to", "salary"], max_iter=10)
+    return iterative.impute_iterative(df, "row_id", ["salary_from", "salary_to", "salary"], max_iter=10)
