@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobprep.context import output_dir, read_table
+from jobprep.context import output_dir, read_table, reliable_checkpoint
 from jobprep.operators import normalize
 from jobprep.sources import landed
 from jobprep.streaming.common import (
@@ -29,14 +29,16 @@ def collect_api_stream(spark: SparkSession, pattern: str, details: DataFrame, ou
                        files_per_batch: int | None = None) -> DataFrame:
     """Run the API collection over landed search pages as a stream until it has caught up.
 
-    Each batch joins its pages' hits with the latest detail record per id and
-    writes the hits, the fetch log and the quarantined bodies; the returned table
-    keeps, per page url, the hits of its latest fetch (upsert by page url and
-    position).  Calling again with the same ``out`` resumes from saved progress.
+    Each batch joins its pages' hits with the latest detail record per id (saved
+    once before the stream starts) and writes the hits, the fetch log and the
+    quarantined bodies; the returned table keeps, per page url, the hits of its
+    latest fetch (upsert by page url and position).  Calling again with the same
+    ``out`` resumes from saved progress.
     """
     latest_details = landed.latest_fetch(details, "id")
     cols = normalize.api_posting_columns("bigint")
-    flat = latest_details.select(*[v.alias(k) for k, v in cols.items()])
+    # The latest record per id is aggregated once per run and saved, not once per batch.
+    flat = reliable_checkpoint(latest_details.select(*[v.alias(k) for k, v in cols.items()]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.dropDuplicates(["url", "fetched_at"])

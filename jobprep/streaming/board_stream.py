@@ -34,12 +34,20 @@ def extract_board_stream(spark: SparkSession, pattern: str, out: str, files_per_
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.dropDuplicates(["url", "fetched_at"])
         write_batch_part(pages.select("url", "fetched_at"), f"{out}/fetches", batch_id)
-        parsed = _assembled(pages).withColumnRenamed("currency", "salary_currency")
-        write_batch_part(parsed.where(F.col("title").isNotNull()).select(*RECORD_COLUMNS), f"{out}/records", batch_id)
-        write_batch_part(
-            parsed.where(F.col("title").isNull()).select("url", "fetched_at", F.lit("no title element").alias("reason")),
-            f"{out}/rejects", batch_id,
-        )
+        # Two writes read the parsed pages; keeping them stops the scanner from running twice.
+        parsed = _assembled(pages).withColumnRenamed("currency", "salary_currency").persist()
+        try:
+            write_batch_part(
+                parsed.where(F.col("title").isNotNull()).select(*RECORD_COLUMNS), f"{out}/records", batch_id
+            )
+            write_batch_part(
+                parsed.where(F.col("title").isNull()).select(
+                    "url", "fetched_at", F.lit("no title element").alias("reason")
+                ),
+                f"{out}/rejects", batch_id,
+            )
+        finally:
+            parsed.unpersist()
 
     stream = read_landed_stream(spark, pattern, landed.LANDED_PAGE_SCHEMA, files_per_batch)
     run_until_caught_up(stream, handle, f"{out}/_checkpoint")
