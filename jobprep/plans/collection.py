@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobprep.context import output_dir, read_table
+from jobprep.context import output_dir, read_table, reliable_checkpoint
 from jobprep.functions.board import description_sections, parse_price, posted_date
 from jobprep.functions.text import last_segment_after
 from jobprep.operators import normalize
@@ -298,9 +298,13 @@ BOARD_POSTING_COLUMNS = [
 
 
 def board_postings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Canonical board postings (one per link to a parsed page) and the rejected pages."""
-    links = _latest_links(spark, tables_dir)
-    parsed = _linked_pages(spark, tables_dir, links).drop("search_query")
+    """Canonical board postings (one per link to a parsed page) and the rejected pages.
+
+    The links and the parsed pages each feed two outputs, so both are checkpointed:
+    every listing and posting page goes through the HTML scanner once.
+    """
+    links = reliable_checkpoint(_latest_links(spark, tables_dir))
+    parsed = reliable_checkpoint(_linked_pages(spark, tables_dir, links).drop("search_query"))
     good = parsed.where(F.col("title").isNotNull()).withColumnRenamed("currency", "salary_currency")
     rejects = parsed.where(F.col("title").isNull()).select("url", "fetched_at", F.lit("no title element").alias("reason"))
     out = links.join(good.withColumnRenamed("url", "link"), "link").withColumnRenamed("link", "url")
