@@ -150,21 +150,30 @@ API_POSTING_COLUMNS = [
 ]
 
 
-def api_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical API postings: one per hit (latest page fetch) that has a detail record (latest fetch)."""
-    hits = _latest_hits(spark, tables_dir)
+def _postings_of_hits(spark: SparkSession, tables_dir: str, hits: DataFrame) -> DataFrame:
     det = _latest_details(spark, tables_dir)
     cols = normalize.api_posting_columns("bigint")
     flat = det.select(*[v.alias(k) for k, v in cols.items()])
     return hits.join(flat, "id").select(*API_POSTING_COLUMNS)
 
 
+def api_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical API postings: one per hit (latest page fetch) that has a detail record (latest fetch)."""
+    return _postings_of_hits(spark, tables_dir, _latest_hits(spark, tables_dir))
+
+
 def collect_api_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed API responses and details to canonical postings; quarantine bad bodies; save both."""
+    """Landed API responses and details to canonical postings; quarantine bad bodies; save both.
+
+    The latest fetch of each page is parsed once and checkpointed without its
+    body; the quarantine and the hits both read that parsed form.
+    """
     folder = output_dir(spark, "api_postings")
     pages = landed.latest_fetch(_api_pages(spark, tables_dir), "url")
-    landed.search_rejects(pages).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    api_postings(spark, tables_dir).write.mode("overwrite").parquet(f"{folder}/postings")
+    parsed = reliable_checkpoint(landed.parse_search_pages(pages, ["url", "fetched_at", "search_query", "page"]))
+    landed.parsed_rejects(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    hits = landed.parsed_hits(parsed, ["url", "search_query", "page"]).withColumnRenamed("url", "page_url")
+    _postings_of_hits(spark, tables_dir, hits).write.mode("overwrite").parquet(f"{folder}/postings")
     return spark.read.parquet(f"{folder}/postings")
 
 

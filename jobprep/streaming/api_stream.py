@@ -44,11 +44,17 @@ def collect_api_stream(spark: SparkSession, pattern: str, details: DataFrame, ou
         pages = batch.dropDuplicates(["url", "fetched_at"])
         write_batch_part(pages.select(F.col("url").alias("page_url"), F.col("fetched_at").alias("page_fetched_at")),
                          f"{out}/fetches", batch_id)
-        write_batch_part(landed.search_rejects(pages), f"{out}/quarantine", batch_id)
-        hits = landed.search_hits(pages, ["url", "search_query", "page", "fetched_at"]).withColumnRenamed(
-            "url", "page_url").withColumnRenamed("fetched_at", "page_fetched_at")
-        joined = hits.join(flat, "id").select(*POSTING_COLUMNS, "page_fetched_at")
-        write_batch_part(joined, f"{out}/hits", batch_id)
+        # The quarantine and the hits both read the parsed pages, which are kept so each body is parsed once.
+        keep = ["url", "search_query", "page", "fetched_at"]
+        parsed = landed.parse_search_pages(pages, keep).persist()
+        try:
+            write_batch_part(landed.parsed_rejects(parsed), f"{out}/quarantine", batch_id)
+            hits = landed.parsed_hits(parsed, keep).withColumnRenamed("url", "page_url").withColumnRenamed(
+                "fetched_at", "page_fetched_at")
+            joined = hits.join(flat, "id").select(*POSTING_COLUMNS, "page_fetched_at")
+            write_batch_part(joined, f"{out}/hits", batch_id)
+        finally:
+            parsed.unpersist()
 
     stream = read_landed_stream(spark, pattern, landed.LANDED_PAGE_SCHEMA, files_per_batch)
     run_until_caught_up(stream, handle, f"{out}/_checkpoint")

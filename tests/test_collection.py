@@ -121,3 +121,33 @@ def test_board_records_split_off_rejects(spark, sf001):
     recs = C.extract_board_records(spark, sf001)
     fields = C.extract_page_fields(spark, sf001)
     assert recs.count() == fields.where(F.col("title").isNotNull()).count()
+
+
+def test_collect_api_postings_quarantines_broken_bodies(spark, data_root):
+    import json
+    import tempfile
+    from urllib.parse import urlparse
+
+    folder = tempfile.mkdtemp(prefix="jobprep-api-")
+    details = spark.read.parquet(os.path.join(data_root, "sf0.001", "api_vacancies.parquet"))
+    details.write.parquet(os.path.join(folder, "api_vacancies.parquet"))
+    known = details.first()["id"]
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    good = json.dumps({"items": [{"id": known}]})
+    # Made-up landed search responses: a good one, cut-off JSON, no items array, and a broken
+    # fetch that a later good fetch of the same page replaces.
+    pages = [
+        ("u1", "q", 0, good, t0),
+        ("u2", "q", 0, '{"items": [', t0),
+        ("u3", "q", 0, '{"found": 0}', t0),
+        ("u4", "q", 0, "not json", t0),
+        ("u4", "q", 0, good, t1),
+    ]
+    spark.createDataFrame(
+        pages, "url string, search_query string, page int, body string, fetched_at timestamp"
+    ).write.parquet(os.path.join(folder, "api_search_pages.parquet"))
+    out = C.collect_api_postings(spark, folder)
+    root = os.path.dirname(os.path.dirname(urlparse(out.inputFiles()[0]).path))
+    quarantine = {r.url: r.reason for r in spark.read.parquet(os.path.join(root, "quarantine")).collect()}
+    assert quarantine == {"u2": "invalid_json", "u3": "no_items"}
+    assert sorted(r.page_url for r in out.collect()) == ["u1", "u4"]
