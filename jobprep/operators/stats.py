@@ -183,7 +183,9 @@ def quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | Non
     vals = df.where(v.isNotNull())
     widest = distinct if distinct is not None else one_row(vals, F.approx_count_distinct(v).alias("d"))["d"] or 0
     if by and widest > max_distinct:
-        widest = one_row(vals.groupBy(*by).agg(F.approx_count_distinct(v).alias("_d")), F.max("_d").alias("d"))["d"]
+        widest = one_row(
+            vals.groupBy(*by).agg(F.approx_count_distinct(v).alias("_d")), F.max("_d").alias("d")
+        )["d"] or 0
     arr = F.array(*[F.lit(float(p)) for p in probs])
     if widest <= max_distinct:
         if by:

@@ -59,3 +59,8 @@ def test_extra_aggregates_sit_beside_the_quantiles(spark, max_distinct):
     assert grouped == expected
     whole = quantiles(df, "x", [0.5], extra=extra, max_distinct=max_distinct).first()
     assert (whole.n, whole.top) == (df.where("x IS NOT NULL").count(), df.agg(F.max("x")).first()[0])
+
+
+def test_grouped_quantiles_without_values_and_a_large_bound(spark):
+    df = spark.createDataFrame([("a", None), ("b", None)], "grp string, x double")
+    assert quantiles(df, "x", [0.5], by=["grp"], distinct=10**9).collect() == []
