@@ -24,7 +24,8 @@ once the searched cells cover all donors every receiver is settled.  Donors with
 identical coordinates tie on distance, so only the ``k`` with the smallest row
 ids are kept per coordinate pair, and many ranges sharing one centre spread over
 the spread rows instead of piling into one cell.  Receivers are deduplicated by
-value.
+value.  Both bounds are filled in the same rounds: every key carries the side
+being filled, and each side keeps its own grid.
 """
 
 from __future__ import annotations
@@ -45,68 +46,90 @@ def _dist2(x: Column) -> Column:
 
 
 def _top_k(cand: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("x").orderBy("d2", "rid")
+    w = Window.partitionBy("side", "x").orderBy("d2", "rid")
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
 
 
+def _per_side(values: dict) -> Column:
+    """A column holding ``values[side]`` for each row's side."""
+    out = F.lit(None).cast("double")
+    for side, v in values.items():
+        out = F.when(F.col("side") == side, F.lit(float(v))).otherwise(out)
+    return out
+
+
 def nearest_mean(receivers: DataFrame, donors: DataFrame, k: int = 5, exact: bool = True,
                  donors_per_bucket: int = 20) -> DataFrame:
-    """Per distinct receiver value ``x``: mean ``v`` of its ``k`` nearest donors ``(rid, a, b, v)``.
+    """Per side and distinct receiver value ``x``: mean ``v`` of its ``k`` nearest donors of that side.
 
-    ``a`` may be null (one shared feature).  Receivers with no donor get no row.
-    With ``exact=False`` a single round over the neighbouring buckets is used.
+    Receivers are ``(side, x)`` and donors ``(side, rid, a, b, v)``; ``a`` may be
+    null (one shared feature).  Each side is searched on its own grid, but all
+    sides share the rounds, so a round is one join for every side.  Receivers
+    whose side has no donor get no row.  With ``exact=False`` a single round over
+    the neighbouring cells is used.
     """
     d = donors.withColumn("c", F.coalesce((F.col("a") + F.col("b")) / 2, F.col("b"))).withColumn(
         "e", F.coalesce(F.abs(F.col("a") - F.col("b")) / 2, F.lit(0.0))
     )
-    d = d.withColumn("_r", F.row_number().over(Window.partitionBy("a", "b").orderBy("rid")))
+    d = d.withColumn("_r", F.row_number().over(Window.partitionBy("side", "a", "b").orderBy("rid")))
     d = reliable_checkpoint(d.where(F.col("_r") <= k).drop("_r"))
-    r = one_row(d, F.count(F.lit(1)).alias("n"), F.min("c").alias("lo"), F.max("c").alias("hi"),
-                F.max("e").alias("top"))
+    # One row per side: the sides are the few features being filled.
+    stats = {
+        r["side"]: r for r in d.groupBy("side").agg(
+            F.count(F.lit(1)).alias("n"), F.min("c").alias("lo"), F.max("c").alias("hi"), F.max("e").alias("top")
+        ).collect()
+    }
     spark = receivers.sparkSession
-    empty = spark.createDataFrame([], "x double, value double")
-    if not r["n"]:
-        return empty
-    lo, hi, top = float(r["lo"]), float(r["hi"]), float(r["top"])
-    span = max(hi - lo, 1.0)
-    width = max(span * donors_per_bucket / r["n"], 1e-9)
-    pending = reliable_checkpoint(receivers.select("x").distinct())
+    if not stats:
+        return spark.createDataFrame([], "side string, x double, value double")
+    lo = _per_side({sd: r["lo"] for sd, r in stats.items()})
+    hi = _per_side({sd: r["hi"] for sd, r in stats.items()})
+    top = _per_side({sd: r["top"] for sd, r in stats.items()})
+    width = {sd: max(max(r["hi"] - r["lo"], 1.0) * donors_per_bucket / r["n"], 1e-9) for sd, r in stats.items()}
+    pending = reliable_checkpoint(
+        receivers.where(F.col("side").isin(list(stats))).select("side", "x").distinct()
+    )
     settled = []
     for round_no in range(64):
-        db = d.withColumn("bk", F.floor(F.col("c") / width)).withColumn("be", F.floor(F.col("e") / width))
+        w = _per_side(width)
+        db = d.withColumn("bk", F.floor(F.col("c") / w)).withColumn("be", F.floor(F.col("e") / w))
         x = F.col("x")
         cells = F.array(*[
             F.struct((F.col("bx") + dk).alias("bk"), F.lit(de).cast("long").alias("be"))
             for dk in (-1, 0, 1) for de in (0, 1)
         ])
-        rb = pending.withColumn("bx", F.floor(x / width)).select("x", "bx", F.explode(cells).alias("_cell")).select(
-            "x", "bx", "_cell.bk", "_cell.be"
-        )
-        cand = rb.join(db, ["bk", "be"]).withColumn("d2", _dist2(x))
-        agg = _top_k(cand, k).groupBy("x", "bx").agg(
+        rb = pending.withColumn("bx", F.floor(x / w)).select(
+            "side", "x", "bx", F.explode(cells).alias("_cell")
+        ).select("side", "x", "bx", "_cell.bk", "_cell.be")
+        cand = rb.join(db, ["side", "bk", "be"]).withColumn("d2", _dist2(x))
+        agg = _top_k(cand, k).groupBy("side", "x", "bx").agg(
             F.count(F.lit(1)).alias("cnt"), F.max("d2").alias("dk"), F.avg("v").alias("value")
         )
         # Donors outside the searched cells are farther in centre or have a spread of at least 2 widths.
-        gap = F.least(x - (F.col("bx") - 1) * width, (F.col("bx") + 2) * width - x, F.lit(2 * width))
-        whole = ((F.col("bx") - 1) * width <= lo) & ((F.col("bx") + 2) * width > hi) & F.lit(2 * width > top)
+        gap = F.least(x - (F.col("bx") - 1) * w, (F.col("bx") + 2) * w - x, 2 * w)
+        whole = ((F.col("bx") - 1) * w <= lo) & ((F.col("bx") + 2) * w > hi) & (2 * w > top)
         done = whole | ((F.col("cnt") >= k) & (F.col("dk") < F.lit(3.0) * gap * gap))
         if not exact or round_no == 63:
             done = F.lit(True)
         agg = reliable_checkpoint(agg.withColumn("_done", done))
-        settled.append(agg.where(F.col("_done")).select("x", "value"))
+        settled.append(agg.where(F.col("_done")).select("side", "x", "value"))
         if not exact:
             break
         # Receivers with k candidates already know the radius that holds their k nearest.
-        need = one_row(
-            agg.where(~F.col("_done") & (F.col("cnt") >= k)), F.max(F.sqrt(F.col("dk") / 3.0)).alias("r")
-        )["r"]
-        pending = reliable_checkpoint(pending.join(agg.where(F.col("_done")), "x", "left_anti").select("x"))
+        need = {
+            r["side"]: r["r"] for r in agg.where(~F.col("_done") & (F.col("cnt") >= k)).groupBy("side").agg(
+                F.max(F.sqrt(F.col("dk") / 3.0)).alias("r")
+            ).collect()
+        }
+        pending = reliable_checkpoint(
+            pending.join(agg.where(F.col("_done")), ["side", "x"], "left_anti").select("side", "x")
+        )
         if pending.isEmpty():
             break
-        width = max(width * 4, (need or 0.0) * 1.000001)
+        width = {sd: max(wd * 4, (need.get(sd) or 0.0) * 1.000001) for sd, wd in width.items()}
     out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
+    for part in settled[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -120,16 +143,18 @@ def impute_knn(df: DataFrame, key: str, lo: str, hi: str, k: int = 5, exact: boo
     ).withColumn("s", midpoint("f", "t"))
     m = one_row(x, F.avg("f").alias("f"), F.avg("t").alias("t"), F.avg("s").alias("s"))
     f, t, s = F.col("f"), F.col("t"), F.col("s")
-    fill_f = nearest_mean(
-        x.where(f.isNull() & t.isNotNull()).select(t.alias("x")),
-        x.where(f.isNotNull()).select("rid", t.alias("a"), s.alias("b"), f.alias("v")),
-        k, exact,
-    ).withColumnRenamed("value", "_ff")
-    fill_t = nearest_mean(
-        x.where(t.isNull() & f.isNotNull()).select(f.alias("x")),
-        x.where(t.isNotNull()).select("rid", f.alias("a"), s.alias("b"), t.alias("v")),
-        k, exact,
-    ).withColumnRenamed("value", "_ft")
+    # Both bounds are searched together: side 'f' fills the lower bound, side 't' the upper.
+    receivers = x.where(f.isNull() & t.isNotNull()).select(F.lit("f").alias("side"), t.alias("x")).unionByName(
+        x.where(t.isNull() & f.isNotNull()).select(F.lit("t").alias("side"), f.alias("x"))
+    )
+    donors = x.where(f.isNotNull()).select(
+        F.lit("f").alias("side"), "rid", t.alias("a"), s.alias("b"), f.alias("v")
+    ).unionByName(
+        x.where(t.isNotNull()).select(F.lit("t").alias("side"), "rid", f.alias("a"), s.alias("b"), t.alias("v"))
+    )
+    fills = nearest_mean(receivers, donors, k, exact)
+    fill_f = fills.where(F.col("side") == "f").select("x", F.col("value").alias("_ff"))
+    fill_t = fills.where(F.col("side") == "t").select("x", F.col("value").alias("_ft"))
     out = (
         x.join(fill_f.withColumnRenamed("x", "_xf"), f.isNull() & (t == F.col("_xf")), "left")
         .join(fill_t.withColumnRenamed("x", "_xt"), t.isNull() & (f == F.col("_xt")), "left")
