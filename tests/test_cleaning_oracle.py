@@ -2,7 +2,6 @@
 
 import os
 
-import duckdb
 import pytest
 
 from jobprep.plans import cleaning as c
