@@ -1,10 +1,11 @@
-"""Row positions from equi-depth buckets equal the rank, however the keys are spread."""
+"""Row positions and running sums equal plain sorting, however the keys are spread over tasks."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import ordered_positions, row_positions
+from jobprep.operators.stats import ordered_positions, ordered_prefix, row_positions
 
 
 def test_positions_over_many_buckets(spark):
@@ -60,3 +61,19 @@ def test_ordered_positions_without_groups(spark):
     expected = {(None, k[1]): v for k, v in _brute_force([(None, r[1], r[2]) for r in rows], False).items()}
     assert {(None, r.name): r.pos for r in out.collect()} == expected
     assert out.count() == len(rows)
+
+
+@pytest.mark.parametrize("rows_per_task", [120, 1_000_000])
+def test_ordered_prefix_matches_running_sums(spark, rows_per_task):
+    rng = random.Random(21)
+    # A hot group, small groups and a null group; weights repeat and include zero.
+    rows = [("hot", f"k{i:05d}", rng.randrange(0, 9)) for i in range(1500)]
+    rows += [(rng.choice(["a", "b", None]), f"m{i:04d}", rng.randrange(0, 4)) for i in range(300)]
+    df = spark.createDataFrame(rows, "grp string, k string, w long").repartition(4)
+    out = ordered_prefix(df, [F.asc("k")], "w", "before", by=["grp"], rows_per_task=rows_per_task)
+    got = {(r.grp, r.k): r.before for r in out.collect()}
+    expected, running = {}, {}
+    for g, k, w in sorted(rows, key=lambda r: r[1]):
+        expected[(g, k)] = running.get(g, 0)
+        running[g] = running.get(g, 0) + w
+    assert got == expected
