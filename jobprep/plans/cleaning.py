@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobprep.context import output_dir
+from jobprep.context import output_dir, reliable_checkpoint
 from jobprep.functions.salary import both_bounds_midpoint, midpoint
 from jobprep.functions.text import query_from_url
 from jobprep.operators import encode, forest, impute, iterative, knn, missing, outliers, summary
@@ -451,7 +451,8 @@ def clean_by_source(df: DataFrame) -> DataFrame:
     x = df.select("row_id", "source", "search_query", "region", both_bounds_midpoint("salary").alias("s"))
     means = x.groupBy("source").agg(F.avg("s").alias("_m"))
     filled = x.join(means, "source", "left").withColumn("salary", F.coalesce("s", "_m")).drop("_m")
-    kept = outliers.filter_iqr(filled, "salary", by="source")
+    # Both category dictionaries and the result read the kept rows, so they are saved once.
+    kept = reliable_checkpoint(outliers.filter_iqr(filled, "salary", by="source"))
     coded = encode.factorize(kept, ["search_query", "region"], "row_id", by="source")
     return coded.select("row_id", "source", "salary", "search_query_code", "region_code")
 
