@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobprep.context import read_table
 from jobprep.llm import (
-    lines, mixing, multi_index, quality, simhash, sketches, token_counts, token_store, word_bpe,
+    lines, mixing, multi_index, quality, repeats, simhash, sketches, token_counts, token_store, word_bpe,
 )
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]  # taken in turn by the sources in order of their names
@@ -80,6 +80,12 @@ def token_store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_store.read_documents(store).withColumnRenamed("id", "doc_id")
 
 
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur more than once."""
+    cut = repeats.cut_repeats(read_table(spark, tables_dir, "documents"), length=200)
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     encoded = word_bpe.encoded_digests(F.col("text"), tokenizer_file("word_bpe_49k.json"))
