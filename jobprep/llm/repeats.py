@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from jobprep.llm.rows import row_key, saved
 
 GRAM = 32
-AT_ONCE = 16_000_000  # bytes of text scanned or sorted together, or one longer text
+AT_ONCE = 4_000_000  # bytes of text scanned together, or one longer text
+MERGED = 100_000  # bytes of pieces merged together, or one longer group: their arrays stay in the cache
 
 
 def _gram_hashes(text: np.ndarray, size: int) -> np.ndarray:
@@ -103,9 +104,9 @@ def repeated_starts(pieces: list[bytes], weights: list[int], length: int) -> lis
     text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     sizes = np.array([len(p) for p in pieces], dtype=np.int64)
     ends = np.cumsum(sizes)
-    left = np.repeat(ends, sizes) - np.arange(len(text))  # bytes from each suffix to its piece's end
-    order = np.argsort(text, kind="stable")
-    block = text.astype(np.int64)  # number of each suffix's block in the order by ``depth`` bytes
+    left = (np.repeat(ends, sizes) - np.arange(len(text))).astype(np.int32)  # bytes from each suffix to its piece's end
+    order = np.argsort(text, kind="stable").astype(np.int32)
+    block = text.astype(np.int32)  # number of each suffix's block in the order by ``depth`` bytes
     depth = 1
     while depth < length:
         step = min(depth, length - depth)
@@ -114,11 +115,12 @@ def repeated_starts(pieces: list[bytes], weights: list[int], length: int) -> lis
         before = before[left[before] >= depth + step]
         # ``before`` is in order of what follows after ``step`` bytes; dealing it to blocks keeps that order.
         follow = block[before + step]
-        dealt = np.argsort(block[before], kind="stable")
+        dealt = block[before].astype(np.int64) << 32 | np.arange(len(before))
+        dealt.sort()
+        dealt &= 0xFFFFFFFF
         order, follow = before[dealt], follow[dealt]
         own = block[order]
         opens = np.concatenate(([True], (own[1:] != own[:-1]) | (follow[1:] != follow[:-1])))[: len(order)]
-        block = np.zeros(len(text), dtype=np.int64)
         block[order] = np.cumsum(opens) - 1
         depth += step
     piece = np.searchsorted(ends, order, side="right")
@@ -187,29 +189,43 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     pieces = keyed.join(wanted, ["a", "b"]).mapInArrow(cut, "a long, b long, start long, name long, piece binary")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, list[tuple[int, int, int]]] = {}  # distinct pieces and where they are
-        size, last = 0, None
-
-        def flush() -> pa.RecordBatch:
+        held: dict[bytes, list[tuple[int, int, int]]] = {}  # distinct pieces to merge, and where they are
+        named: dict[bytes, list[tuple[int, int, int]]] = {}  # those of the current name
+        rows, size, last = [], 0, None
+
+        def close() -> int:
+            """Settle a name: copies of a single piece repeat throughout, other pieces have to be merged."""
+            if len(named) == 1 and len(places := next(iter(named.values()))) > 1:
+                rows.extend((a, b, start, start + len(piece)) for piece in named for a, b, start in places)
+                return 0
+            held.update(named)
+            return sum(map(len, named))
+
+        def settle() -> None:
             texts = list(held)
             found = repeated_starts(texts, [len(held[t]) for t in texts], length) if texts else []
-            rows = [(a, b, start + low, start + high) for t, flags in zip(texts, found)
-                    for low, high in _spans(flags, length) for a, b, start in held[t]]
+            rows.extend((a, b, start + low, start + high) for t, flags in zip(texts, found)
+                        for low, high in _spans(flags, length) for a, b, start in held[t])
+
+        def batch_of(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)],
                                               names=["a", "b", "low", "high"])
 
         for batch in batches:
             for a, b, start, name, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                if name != last and size >= AT_ONCE // 4:
-                    yield flush()
-                    held, size = {}, 0
-                last = name
-                if piece in held:
-                    held[piece].append((a, b, start))
-                else:
-                    held[piece] = [(a, b, start)]
-                    size += len(piece)
-        yield flush()
+                if name != last:
+                    size += close()
+                    named, last = {}, name
+                    if size >= MERGED:
+                        settle()
+                        held, size = {}, 0
+                    if len(rows) >= 50_000:
+                        yield batch_of(rows)
+                        rows = []
+                named.setdefault(piece, []).append((a, b, start))
+        close()
+        settle()
+        yield batch_of(rows)
 
     found = pieces.repartition("name").sortWithinPartitions("name").mapInArrow(merge, "a long, b long, low long, high long")
     return found.groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("spans"))
