@@ -189,23 +189,26 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     pieces = keyed.join(wanted, ["a", "b"]).mapInArrow(cut, "a long, b long, start long, name long, piece binary")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, list[tuple[int, int, int]]] = {}  # distinct pieces to merge, and where they are
-        named: dict[bytes, list[tuple[int, int, int]]] = {}  # those of the current name
+        # Distinct pieces to merge, with their number and their places by distinct text; those of the current name.
+        held: dict[bytes, tuple[int, set[tuple[int, int, int]]]] = {}
+        named: dict[bytes, tuple[int, set[tuple[int, int, int]]]] = {}
         rows, size, last = [], 0, None
 
         def close() -> int:
             """Settle a name: copies of a single piece repeat throughout, other pieces have to be merged."""
-            if len(named) == 1 and len(places := next(iter(named.values()))) > 1:
-                rows.extend((a, b, start, start + len(piece)) for piece in named for a, b, start in places)
-                return 0
+            if len(named) == 1:
+                [(piece, (n, places))] = named.items()
+                if n > 1:
+                    rows.extend((a, b, start, start + len(piece)) for a, b, start in places)
+                    return 0
             held.update(named)
             return sum(map(len, named))
 
         def settle() -> None:
             texts = list(held)
-            found = repeated_starts(texts, [len(held[t]) for t in texts], length) if texts else []
+            found = repeated_starts(texts, [held[t][0] for t in texts], length) if texts else []
             rows.extend((a, b, start + low, start + high) for t, flags in zip(texts, found)
-                        for low, high in _spans(flags, length) for a, b, start in held[t])
+                        for low, high in _spans(flags, length) for a, b, start in held[t][1])
 
         def batch_of(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)],
@@ -222,13 +225,15 @@ def repeated_spans(docs: DataFrame, text: str = "text", length: int = 200) -> Da
                     if len(rows) >= 50_000:
                         yield batch_of(rows)
                         rows = []
-                named.setdefault(piece, []).append((a, b, start))
+                n, places = named.get(piece) or (0, set())
+                places.add((a, b, start))
+                named[piece] = n + 1, places
         close()
         settle()
         yield batch_of(rows)
 
     found = pieces.repartition("name").sortWithinPartitions("name").mapInArrow(merge, "a long, b long, low long, high long")
-    return found.groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("spans"))
+    return found.groupBy("a", "b").agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("spans"))
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
