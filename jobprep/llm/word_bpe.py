@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from jobprep.llm.rows import collector_paused, text_runs
 
 NEVER = np.iinfo(np.int32).max
-CHUNKS_KEPT = 300_000  # space-separated pieces of text whose encoding a worker keeps
-TEXT_AT_ONCE = 16_000_000  # characters of text encoded together, or one longer text
+CHUNKS_KEPT = 250_000  # space-separated pieces of text whose encoding a worker keeps
+TEXT_AT_ONCE = 6_000_000  # characters of text encoded together, or one longer text
 
 # Letters and digits of the first 256 code points, and contractions, as the vocabulary's word pattern has them.
 LETTER = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
