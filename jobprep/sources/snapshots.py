@@ -29,16 +29,23 @@ def array_elements(body: Column) -> Column:
     ``text`` is each element re-serialised as compact JSON, keys in their original
     order and non-ASCII text unescaped; ``is_object`` tells objects from other values.
     """
-    as_variant = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
-    as_text = F.from_json(body, "array<string>")
+    texts = F.from_json(body, "array<string>")
+    # Variants tell an object from a string that looks like one.  A body that no variant can hold (over 128 MiB, or an
+    # object with a repeated key) has none; its elements are then told by their first character.
+    variants = F.coalesce(
+        F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"),
+        F.array_repeat(F.lit(None).cast("variant"), F.json_array_length(body)),
+    )
+    # Zipping parses the body once, not once for every element.
     zipped = F.transform(
-        as_text,
-        lambda t, i: F.struct(
-            t.alias("text"),
-            F.schema_of_variant(F.element_at(as_variant, i + 1)).startswith("OBJECT").alias("is_object"),
+        F.arrays_zip(texts.alias("t"), variants.alias("v")),
+        lambda x: F.struct(
+            x["t"].alias("text"),
+            (x["t"].startswith("{") & F.coalesce(F.schema_of_variant(x["v"]).startswith("OBJECT"), F.lit(True)))
+            .alias("is_object"),
         ),
     )
-    return F.when(as_variant.isNotNull(), zipped)
+    return F.when(F.json_array_length(body).isNotNull(), zipped)
 
 
 def json_records(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
@@ -55,9 +62,9 @@ def json_records(files: DataFrame, path: str = "path", body: str = "body") -> Da
 
 def invalid_arrays(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
     """Files whose body is not a valid JSON array, with the reason."""
-    v = F.try_parse_json(F.col(body))
-    reason = F.when(v.isNull(), "not valid JSON").when(
-        F.try_variant_get(v, "$", "array<variant>").isNull(), "not a JSON array"
+    reason = F.when(
+        F.json_array_length(body).isNull(),
+        F.when(F.try_parse_json(F.col(body)).isNull(), "not valid JSON").otherwise("not a JSON array"),
     )
     return files.select(F.col(path).alias("path"), reason.alias("reason")).where(F.col("reason").isNotNull())
 
