@@ -19,7 +19,8 @@ RESPONSIBILITY_WORDS = ["обязанности", "задачи"]
 
 _SPACE = r"[\s\p{Z}]"
 _BLANKS_IN_NUMBER = r"(?<=\d)" + _SPACE + r"+(?=\d)"
-_RANGE = r"(\d+)" + _SPACE + r"*–" + _SPACE + r"*(\d+)"
+# The lower bound of a range may carry its own currency sign or code.
+_RANGE = r"(\d+)" + _SPACE + r"*(?:(?:\p{Sc}|[A-Z]{3})" + _SPACE + r"*)?–" + _SPACE + r"*(\d+)"
 _FROM = r"(?iu)(?<!\p{L})от(?!\p{L})" + _SPACE + r"*(\d+)"
 _TO = r"(?iu)(?<!\p{L})до(?!\p{L})" + _SPACE + r"*(\d+)"
 _CURRENCY_NEXT = r"\d" + _SPACE + r"*(\p{Sc}|[A-Z]{3}(?![A-Za-z]))"
