@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import one_row, ordered_positions, row_positions
+from jobprep.operators.stats import one_row, ordered_positions, row_positions, sized
 
 
 def first_appearance_codes(df: DataFrame, col: str, order_key: str, by: str | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def factorize(df: DataFrame, cols: list[str], order_key: str, by: str | None = N
     """Add ``<col>_code`` for each column: first-appearance order, null is -1 (within ``by`` groups)."""
     out = df
     for c in cols:
-        codes = first_appearance_codes(df, c, order_key, by)
+        codes = sized(first_appearance_codes(df, c, order_key, by))
         keys = ([by] if by else []) + [c]
         out = out.join(codes, keys, "left").withColumn(
             f"{c}_code", F.coalesce(F.col("_code"), F.lit(-1).cast("long"))
@@ -48,7 +48,7 @@ def binary_encode(df: DataFrame, col: str) -> DataFrame:
     d = df.where(F.col(col).isNotNull()).select(col).distinct()
     k = one_row(d, F.count(F.lit(1)).alias("k"))["k"]
     bits = max(1, math.ceil(math.log2(k))) if k else 1
-    codes = ordered_positions(d, [F.asc(col)], "_code", n=k)
+    codes = sized(ordered_positions(d, [F.asc(col)], "_code", n=k))
     out = df.join(codes, col, "left")
     return out.withColumns(
         {f"{col}_bit{b}": F.shiftright(F.col("_code"), b).bitwiseAND(1).cast("int") for b in range(bits)}
@@ -72,6 +72,6 @@ def target_encode(train: DataFrame, df: DataFrame, col: str, target: str, out: s
     means = train.where(F.col(col).isNotNull() & F.col(target).isNotNull()).groupBy(col).agg(
         F.avg(target).alias("_m")
     )
-    return df.join(means, col, "left").withColumn(
+    return df.join(sized(means), col, "left").withColumn(
         out, F.coalesce(F.col("_m"), F.lit(g).cast("double"))
     ).drop("_m")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from jobprep.operators.stats import global_quantiles, one_row
+from jobprep.operators.stats import global_quantiles, one_row, sized
 
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = "tree int, node int, split double, left int, right int, depth int, size long"
@@ -119,7 +119,10 @@ def flag_isolation_forest(df: DataFrame, value: str, key: str, contamination: fl
                           n_trees: int = 100, seed: int = 42) -> DataFrame:
     """Rows with a value, their forest score and ``outlier`` = score above the cut."""
     nodes, m = fit_forest(df, value, key, n_trees=n_trees, seed=seed)
-    scored = score_forest(df.where(F.col(value).isNotNull()), value, nodes, m)
+    rows = df.where(F.col(value).isNotNull())
+    # The score depends on the value alone, so each distinct value is scored once and saved.
+    scores = sized(score_forest(rows.select(value).distinct(), value, nodes, m))
+    scored = rows.join(scores, value).select(*df.columns, "score")
     q = global_quantiles(scored, "score", [1.0 - contamination])
     cut = q[0] if q else None
     return scored.withColumn("outlier", F.coalesce(F.col("score") > F.lit(cut), F.lit(False)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import global_quantiles, one_row
+from jobprep.operators.stats import global_quantiles, one_row, sized
 
 
 def impute_mean(df: DataFrame, value: str, out: str = "salary", flag: str = "filled") -> DataFrame:
@@ -51,7 +51,7 @@ def impute_group_mean(df: DataFrame, value: str, key: str, out: str = "salary",
     means = g.where(F.col(key).isNotNull() & (F.col("_known") > 0)).select(
         key, (F.col("_sum") / F.col("_known")).alias("_gmean")
     )
-    out_df = df.join(means, key, "left")
+    out_df = df.join(sized(means), key, "left")
     return out_df.withColumn(out, F.coalesce(v, F.col("_gmean"), second)).withColumn(
         flag, v.isNull() & F.col(out).isNotNull()
     ).drop("_gmean")

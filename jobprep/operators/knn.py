@@ -13,29 +13,26 @@ half-spread ``e = |a - b| / 2``, and sits at squared distance
 donors' ``(c, e)``.  A row with no bound shares nothing with any donor and takes
 the column mean without a join.
 
-The exact search puts donors on a square grid over ``(c, e)``.  Each round
-joins every pending receiver value with the donors of the cells in its own and
-both neighbouring centre columns and the two lowest spread rows, keeps its
-``k`` nearest (a per-task group limit runs before the shuffle), and settles the
-receivers whose ``k``-th distance is below the lower bound of every donor
-outside the searched cells.  The rest go to the next round on a coarser grid, at
-least four times as wide and wide enough for the radius their candidates imply;
-once the searched cells cover all donors every receiver is settled.  Donors with
-identical coordinates tie on distance, so only the ``k`` with the smallest row
-ids are kept per coordinate pair, and many ranges sharing one centre spread over
-the spread rows instead of piling into one cell.  Receivers are deduplicated by
-value.  Both bounds are filled in the same rounds: every key carries the side
-being filled, and each side keeps its own grid.
+Of the donors that share a centre only the ``k`` with the smallest half-spread
+matter, whatever ``x`` is.  The rest are sorted by centre and cut into buckets of
+equal donor counts, so neither a far outlier nor a popular salary makes a bucket
+large.  Each receiver value finds its own place in that order and searches the
+buckets around it.  It is settled once its ``k``-th distance is below that of every
+centre outside them; otherwise it searches four times as many in the next round,
+alone, without changing what other receivers search.  Both bounds are filled in
+the same rounds: every key carries the side being filled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobprep.context import reliable_checkpoint
 from jobprep.functions.salary import midpoint
-from jobprep.operators.stats import one_row
+from jobprep.operators.stats import one_row, ordered_prefix, sized
 
 
 def _dist2(x: Column) -> Column:
@@ -50,87 +47,55 @@ def _top_k(cand: DataFrame, k: int) -> DataFrame:
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
 
 
-def _per_side(values: dict) -> Column:
-    """A column holding ``values[side]`` for each row's side."""
-    out = F.lit(None).cast("double")
-    for side, v in values.items():
-        out = F.when(F.col("side") == side, F.lit(float(v))).otherwise(out)
-    return out
+def _in_buckets(receivers: DataFrame, donors: DataFrame, size: int) -> DataFrame:
+    """Donors and distinct receiver values together, each with the bucket ``bk`` of its place among the donors."""
+    points = reliable_checkpoint(donors.withColumn("w", F.lit(1).cast("long")).unionByName(
+        receivers.select("side", "x").distinct().select("side", F.col("x").alias("c"), F.lit(0).cast("long").alias("w")),
+        allowMissingColumns=True,
+    ))
+    placed = ordered_prefix(points, [F.asc("c"), F.asc("w"), F.asc("rid")], "w", "_before", by=["side"])
+    return reliable_checkpoint(placed.withColumn("bk", F.floor(F.col("_before") / size)).drop("_before"))
 
 
 def nearest_mean(receivers: DataFrame, donors: DataFrame, k: int = 5, exact: bool = True,
                  donors_per_bucket: int = 20) -> DataFrame:
-    """Per side and distinct receiver value ``x``: mean ``v`` of its ``k`` nearest donors of that side.
+    """Per side and distinct receiver value ``x``: mean ``value`` of its ``k`` nearest donors of that side.
 
     Receivers are ``(side, x)`` and donors ``(side, rid, a, b, v)``; ``a`` may be
-    null (one shared feature).  Each side is searched on its own grid, but all
-    sides share the rounds, so a round is one join for every side.  Receivers
-    whose side has no donor get no row.  With ``exact=False`` a single round over
-    the neighbouring cells is used.
+    null (one shared feature).  Receivers whose side has no donor get no row.  With
+    ``exact=False`` only the receiver's own and the two adjacent buckets are searched.
     """
-    d = donors.withColumn("c", F.coalesce((F.col("a") + F.col("b")) / 2, F.col("b"))).withColumn(
-        "e", F.coalesce(F.abs(F.col("a") - F.col("b")) / 2, F.lit(0.0))
-    )
-    d = d.withColumn("_r", F.row_number().over(Window.partitionBy("side", "a", "b").orderBy("rid")))
-    d = reliable_checkpoint(d.where(F.col("_r") <= k).drop("_r"))
-    # One row per side: the sides are the few features being filled.
-    stats = {
-        r["side"]: r for r in d.groupBy("side").agg(
-            F.count(F.lit(1)).alias("n"), F.min("c").alias("lo"), F.max("c").alias("hi"), F.max("e").alias("top")
-        ).collect()
-    }
-    spark = receivers.sparkSession
-    if not stats:
-        return spark.createDataFrame([], "side string, x double, value double")
-    lo = _per_side({sd: r["lo"] for sd, r in stats.items()})
-    hi = _per_side({sd: r["hi"] for sd, r in stats.items()})
-    top = _per_side({sd: r["top"] for sd, r in stats.items()})
-    width = {sd: max(max(r["hi"] - r["lo"], 1.0) * donors_per_bucket / r["n"], 1e-9) for sd, r in stats.items()}
-    pending = reliable_checkpoint(
-        receivers.where(F.col("side").isin(list(stats))).select("side", "x").distinct()
-    )
+    a, b = F.col("a"), F.col("b")
+    d = donors.withColumn("c", F.coalesce((a + b) / 2, b)).withColumn("e", F.coalesce(F.abs(a - b) / 2, F.lit(0.0)))
+    d = d.withColumn("_r", F.row_number().over(Window.partitionBy("side", "c").orderBy("e", "rid")))
+    placed = _in_buckets(receivers, d.where(F.col("_r") <= k).drop("_r", "e"), donors_per_bucket)
+    d = placed.where(F.col("w") == 1).drop("w")
+    edges = reliable_checkpoint(d.groupBy("side", "bk").agg(F.min("c").alias("first"), F.max("c").alias("last")))
+    below = edges.select("side", F.col("bk").alias("_below"), "last")
+    above = edges.select("side", F.col("bk").alias("_above"), "first")
+    pending = placed.where(F.col("w") == 0).select("side", F.col("c").alias("x"), F.col("bk").alias("bx"))
+    x = F.col("x")
     settled = []
-    for round_no in range(64):
-        w = _per_side(width)
-        db = d.withColumn("bk", F.floor(F.col("c") / w)).withColumn("be", F.floor(F.col("e") / w))
-        x = F.col("x")
-        cells = F.array(*[
-            F.struct((F.col("bx") + dk).alias("bk"), F.lit(de).cast("long").alias("be"))
-            for dk in (-1, 0, 1) for de in (0, 1)
-        ])
-        rb = pending.withColumn("bx", F.floor(x / w)).select(
-            "side", "x", "bx", F.explode(cells).alias("_cell")
-        ).select("side", "x", "bx", "_cell.bk", "_cell.be")
-        cand = rb.join(db, ["side", "bk", "be"]).withColumn("d2", _dist2(x))
-        agg = _top_k(cand, k).groupBy("side", "x", "bx").agg(
+    reach = 1
+    while True:
+        around = F.explode(F.sequence(F.col("bx") - reach, F.col("bx") + reach)).alias("bk")
+        cand = pending.select("side", "x", "bx", around).join(d, ["side", "bk"]).withColumn("d2", _dist2(x))
+        found = _top_k(cand, k).groupBy("side", "x", "bx").agg(
             F.count(F.lit(1)).alias("cnt"), F.max("d2").alias("dk"), F.avg("v").alias("value")
         )
-        # Donors outside the searched cells are farther in centre or have a spread of at least 2 widths.
-        gap = F.least(x - (F.col("bx") - 1) * w, (F.col("bx") + 2) * w - x, 2 * w)
-        whole = ((F.col("bx") - 1) * w <= lo) & ((F.col("bx") + 2) * w > hi) & (2 * w > top)
-        done = whole | ((F.col("cnt") >= k) & (F.col("dk") < F.lit(3.0) * gap * gap))
-        if not exact or round_no == 63:
-            done = F.lit(True)
-        agg = reliable_checkpoint(agg.withColumn("_done", done))
-        settled.append(agg.where(F.col("_done")).select("side", "x", "value"))
         if not exact:
-            break
-        # Receivers with k candidates already know the radius that holds their k nearest.
-        need = {
-            r["side"]: r["r"] for r in agg.where(~F.col("_done") & (F.col("cnt") >= k)).groupBy("side").agg(
-                F.max(F.sqrt(F.col("dk") / 3.0)).alias("r")
-            ).collect()
-        }
-        pending = reliable_checkpoint(
-            pending.join(agg.where(F.col("_done")), ["side", "x"], "left_anti").select("side", "x")
-        )
+            return found.select("side", "x", "value")
+        # The nearest centres outside the searched buckets; none on a side where the search passed the end.
+        found = found.withColumn("_below", F.col("bx") - reach - 1).withColumn("_above", F.col("bx") + reach + 1)
+        found = found.join(below, ["side", "_below"], "left").join(above, ["side", "_above"], "left")
+        gap = F.least(x - F.col("last"), F.col("first") - x)  # ``least`` skips nulls
+        done = gap.isNull() | ((F.col("cnt") >= k) & (F.col("dk") < F.lit(3.0) * gap * gap))
+        found = reliable_checkpoint(found.select("side", "x", "bx", "value", done.alias("_done")))
+        settled.append(found.where("_done").select("side", "x", "value"))
+        pending = found.where(~F.col("_done")).select("side", "x", "bx")
         if pending.isEmpty():
-            break
-        width = {sd: max(wd * 4, (need.get(sd) or 0.0) * 1.000001) for sd, wd in width.items()}
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+            return reduce(DataFrame.unionByName, settled)
+        reach *= 4
 
 
 def impute_knn(df: DataFrame, key: str, lo: str, hi: str, k: int = 5, exact: bool = True) -> DataFrame:
@@ -152,7 +117,7 @@ def impute_knn(df: DataFrame, key: str, lo: str, hi: str, k: int = 5, exact: boo
     ).unionByName(
         x.where(t.isNotNull()).select(F.lit("t").alias("side"), "rid", f.alias("a"), s.alias("b"), t.alias("v"))
     )
-    fills = nearest_mean(receivers, donors, k, exact)
+    fills = sized(nearest_mean(receivers, donors, k, exact))
     fill_f = fills.where(F.col("side") == "f").select("x", F.col("value").alias("_ff"))
     fill_t = fills.where(F.col("side") == "t").select("x", F.col("value").alias("_ft"))
     out = (

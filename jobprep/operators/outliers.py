@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import clamp, global_quantiles, one_row, quantiles, strictly_outside
+from jobprep.operators.stats import clamp, global_quantiles, one_row, quantiles, sized, strictly_outside
 
 
 def global_fences(df: DataFrame, value: str, k: float = 1.5, approx: bool = False) -> tuple:
@@ -66,7 +66,7 @@ def flag_iqr(df: DataFrame, value: str, by: str | None = None, k: float = 1.5) -
         "outlier_all", strictly_outside(F.col(value), _lit(lo), _lit(hi))
     )
     if by:
-        out = out.join(group_fences(df, value, by, k), by, "left").withColumn(
+        out = out.join(sized(group_fences(df, value, by, k)), by, "left").withColumn(
             "outlier_source", strictly_outside(F.col(value), F.col("_lo"), F.col("_hi"))
         ).drop("_lo", "_hi")
     return out
@@ -78,7 +78,7 @@ def filter_iqr(df: DataFrame, value: str, by: str | None = None, k: float = 1.5)
     if by is None:
         lo, hi = global_fences(df, value, k)
         return df.where(v.between(_lit(lo), _lit(hi)))
-    return df.join(group_fences(df, value, by, k), by).where(v.between(F.col("_lo"), F.col("_hi"))).drop(
+    return df.join(sized(group_fences(df, value, by, k)), by).where(v.between(F.col("_lo"), F.col("_hi"))).drop(
         "_lo", "_hi"
     )
 
@@ -117,7 +117,7 @@ def replace_with_group_median(df: DataFrame, value: str, flag: str, key: str, ou
     med = quantiles(df.where(F.col(key).isNotNull()), value, [0.5], by=[key]).select(
         key, F.col("_q")[0].alias("_med")
     )
-    j = df.join(med, key, "left")
+    j = df.join(sized(med), key, "left")
     return j.withColumn(out, F.when(F.col(flag), F.col("_med")).otherwise(F.col(value))).withColumn(
         "replaced", F.col(flag)
     ).drop("_med")

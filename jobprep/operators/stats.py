@@ -3,9 +3,9 @@
 Global statistics (a mean, two quartiles) are fitted with one aggregate whose
 result is a single row, then applied to the data as literals: the apply step is a
 plain projection that stays inside whole-stage codegen, and nothing the size of
-the data reaches the driver.  Per-group statistics stay DataFrames and are joined
-back on the group key; the adaptive planner broadcasts them when their measured
-size is small and falls back to a shuffle join otherwise.
+the data reaches the driver.  Per-group statistics stay DataFrames; ``sized`` saves
+and measures them before they are joined back on the group key, so small ones are
+broadcast and the data is not shuffled on a key with few values.
 """
 
 from __future__ import annotations
@@ -19,11 +19,31 @@ from pyspark.sql import functions as F
 from jobprep.context import reliable_checkpoint
 
 
+# Group statistics up to this size are broadcast; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
 def one_row(df: DataFrame, *aggs: Column) -> Row:
     """Run one global aggregate and return its single row."""
     return df.agg(*aggs).first()
 
 
+def sized(stats: DataFrame) -> DataFrame:
+    """Save per-group ``stats`` once and mark them for broadcast if they are measured to be small.
+
+    Left to itself the planner cannot know how many groups an aggregate has: it
+    shuffles the whole table on the group key and finds out too late that the
+    other side has a few rows.
+    """
+    saved = reliable_checkpoint(stats)
+    width = F.lit(64 + 16 * len(saved.columns))
+    for name, kind in saved.dtypes:
+        if kind == "string":
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    size = one_row(saved, F.sum(width).alias("b"))["b"] or 0
+    return F.broadcast(saved) if size <= BROADCAST_BYTES else saved
+
+
 def strictly_outside(x: Column, lo: Column, hi: Column) -> Column:
     """True where ``x`` lies strictly outside ``[lo, hi]``; false for null ``x``."""
     return F.coalesce((x < lo) | (x > hi), F.lit(False))

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobprep.operators.stats import global_quantiles, one_row, ordered_positions, quantiles
+from jobprep.operators.stats import global_quantiles, one_row, ordered_positions, quantiles, sized
 
 
 def _trunc(c):
@@ -255,6 +255,7 @@ def box_stats(df: DataFrame, value: str, dims: list[tuple[str, str | None]]) ->
     ).withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
+    q = sized(q)
     j = tagged.join(q.select("dim", "grp", "lo_f", "hi_f"), ["dim", "grp"])
     w = j.groupBy("dim", "grp").agg(
         F.min(F.when(F.col("s") >= F.col("lo_f"), F.col("s"))).alias("whisker_lo"),

@@ -9,7 +9,7 @@ from jobprep.context import output_dir, reliable_checkpoint
 from jobprep.functions.salary import both_bounds_midpoint, midpoint
 from jobprep.functions.text import query_from_url
 from jobprep.operators import encode, forest, impute, iterative, knn, missing, outliers, summary
-from jobprep.operators.stats import strictly_outside
+from jobprep.operators.stats import sized, strictly_outside
 from jobprep.plans.common import SQL_MID_BOTH, SQL_MID_DEFAULT, postings, with_default_salary
 
 # The columns of the postings table, in table order.
@@ -449,7 +449,8 @@ def clean_by_source(df: DataFrame) -> DataFrame:
     source with no known midpoint keeps no rows.
     """
     x = df.select("row_id", "source", "search_query", "region", both_bounds_midpoint("salary").alias("s"))
-    means = x.groupBy("source").agg(F.avg("s").alias("_m"))
+    # The means are saved, so the fences and the rows see the very same filled values.
+    means = sized(x.groupBy("source").agg(F.avg("s").alias("_m")))
     filled = x.join(means, "source", "left").withColumn("salary", F.coalesce("s", "_m")).drop("_m")
     # Both category dictionaries and the result read the kept rows, so they are saved once.
     kept = reliable_checkpoint(outliers.filter_iqr(filled, "salary", by="source"))
@@ -506,7 +507,7 @@ def recommend_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One cleaning recommendation per source and overall from the missing and IQR-outlier rates."""
     df = _s(spark, tables_dir, "source")
     tagged = df.select("s", F.explode(F.array(F.lit("all"), F.col("source"))).alias("grp"))
-    fences = outliers.group_fences(tagged, "s", "grp")
+    fences = sized(outliers.group_fences(tagged, "s", "grp"))
     j = tagged.join(fences, "grp", "left")
     agg = j.groupBy("grp").agg(
         F.count(F.lit(1)).alias("_rows"), F.count("s").alias("_known"),
@@ -556,8 +557,8 @@ def impute_knn_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_knn_impute_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KNN salary imputation searching only the neighbouring buckets: one join, no refinement rounds.
 
-    A receiver whose true neighbours lie beyond the adjacent buckets gets the mean
-    of the nearer donors found there, or the column mean when none is found.
+    Buckets hold equal numbers of donors, so every receiver finds some.  Where true
+    neighbours lie beyond the adjacent buckets, the nearest found there are taken.
     """
     df = postings(spark, tables_dir).select(
         "row_id", F.col("salary").getField("from").alias("lo"), F.col("salary").getField("to").alias("hi")
@@ -599,8 +600,8 @@ def flag_isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_forest_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace isolation-forest outlier salaries with their profession's median salary."""
     df = _s(spark, tables_dir, "row_id", "search_query")
-    flags = forest.flag_isolation_forest(df, "s", "row_id").select("row_id", F.col("outlier").alias("_out"))
-    j = df.join(flags, "row_id", "left").withColumn("_out", F.coalesce("_out", F.lit(False)))
+    flagged = forest.flag_isolation_forest(df, "s", "row_id").withColumnRenamed("outlier", "_out").drop("score")
+    j = flagged.unionByName(df.where(F.col("s").isNull()).withColumn("_out", F.lit(False)))
     out = outliers.replace_with_group_median(j, "s", "_out", "search_query", "salary")
     return out.select("row_id", "salary", "replaced")
 

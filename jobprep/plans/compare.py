@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobprep.context import output_dir, reliable_checkpoint
 from jobprep.operators import impute, outliers
-from jobprep.operators.stats import clamp, one_row, quantiles
+from jobprep.operators.stats import clamp, one_row, quantiles, sized
 from jobprep.plans import cleaning
 from jobprep.plans.common import SQL_MID_DEFAULT, postings, with_default_salary
 
@@ -70,7 +70,7 @@ def compare_methods(df: DataFrame, key: str = "search_query") -> DataFrame:
         .groupBy(key).pivot("imputer", IMPUTERS).agg(F.first(F.col("_q")[0]))
         .withColumnsRenamed({i: f"med_{i}" for i in IMPUTERS})
     )
-    j = wide.join(medians, key, "left")
+    j = wide.join(sized(medians), key, "left")
     parts = []
     for i in IMPUTERS:
         v = F.col(i)
@@ -174,8 +174,10 @@ def evaluate_variants(df: DataFrame, build=cleaning_variants) -> DataFrame:
     """Per variant: salary statistics, and RMSE and R^2 of a least-squares salary model on one hold-out set.
 
     The hold-out rows are a seeded hash share of the rows with an original
-    salary; every variant drops them before fitting, and every model is scored on
-    their original salary.  Features are source and profession indicators.
+    salary.  The statistics describe each variant of the whole table.  For the models
+    the variants are built again without the hold-out, so its salaries reach no fill,
+    fence or percentile, and every model is scored on their original salary.
+    Features are source and profession indicators.
     """
     spark = df.sparkSession
     variants = reliable_checkpoint(build(df))
@@ -195,12 +197,12 @@ def evaluate_variants(df: DataFrame, build=cleaning_variants) -> DataFrame:
         F.count("salary").alias("n"), F.avg("salary").alias("mean"), F.stddev_samp("salary").alias("std"),
     ).join(med, "variant", "left").select("variant", "n", "mean", "median", "std")
     test = encoder.transform(holdout).select("features", F.col("s").alias("label"))
+    training = reliable_checkpoint(build(df.where(~(F.col("s").isNotNull() & held))))
     scores = []
     names = [r["variant"] for r in stats.select("variant").collect()]  # eight names
     for name in names:
         train = (
-            variants.where((F.col("variant") == name) & F.col("salary").isNotNull())
-            .join(holdout.select("row_id"), "row_id", "left_anti")
+            training.where((F.col("variant") == name) & F.col("salary").isNotNull())
             .select(F.coalesce("source", F.lit("(none)")).alias("src"),
                     F.coalesce("search_query", F.lit("(none)")).alias("prof"), F.col("salary").alias("label"))
         )
@@ -208,7 +210,7 @@ def evaluate_variants(df: DataFrame, build=cleaning_variants) -> DataFrame:
         if feats.isEmpty() or test.isEmpty():
             scores.append((name, None, None))
             continue
-        model = LinearRegression(regParam=0.0, solver="normal", standardization=False).fit(feats)
+        model = LinearRegression(regParam=0.0, solver="auto", standardization=False).fit(feats)
         pred = model.transform(test)
         ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
         scores.append((name, ev.setMetricName("rmse").evaluate(pred), ev.setMetricName("r2").evaluate(pred)))

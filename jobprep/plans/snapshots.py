@@ -87,7 +87,7 @@ def combined_from_snapshots(files: DataFrame) -> DataFrame:
     n_api = objs.where(F.col("prefix") == "api_vacancies").agg(F.sum(F.size("_o")).alias("n")).first()["n"] or 0
     rows = objs.select("prefix", F.posexplode("_o").alias("pos", "_x")).select(
         "prefix", "pos", F.col("_x.text").alias("record")
-    )
+    ).repartition("prefix", "pos")  # a file is parsed in one task, its records are flattened in many
     api = rows.where(F.col("prefix") == "api_vacancies").select(
         (F.col("pos") + 1).cast("long").alias("row_id"),
         F.from_json("record", landed.API_RECORD_SCHEMA).alias("r"),

@@ -55,9 +55,10 @@ def json_records(files: DataFrame, path: str = "path", body: str = "body") -> Da
     Files that are not valid JSON arrays give no rows.
     """
     el = files.select(F.col(path).alias("path"), array_elements(F.col(body)).alias("_e"))
-    return el.select("path", F.posexplode("_e").alias("pos", "_x")).where(F.col("_x.is_object")).select(
+    records = el.select("path", F.posexplode("_e").alias("pos", "_x")).where(F.col("_x.is_object")).select(
         "path", F.col("pos").cast("int").alias("pos"), F.col("_x.text").alias("record")
     )
+    return records.repartition("path", "pos")  # later work on a large file's records is shared by all tasks
 
 
 def invalid_arrays(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:

@@ -60,3 +60,26 @@ def test_large_snapshot_is_parsed_once(spark):
     body = json.dumps([{"id": i, "text": "x" * 500} for i in range(20_000)])
     files = spark.createDataFrame([("a", body)], "path string, body string")
     assert snapshots.json_records(files).count() == 20_000  # takes minutes if each element parses the body again
+
+
+def test_search_bodies_are_either_used_or_rejected(spark):
+    from jobprep.sources import landed
+
+    # Made-up bodies: a repeated key is valid JSON, text after the value is not.
+    bodies = {
+        "good": '{"items":[{"id":"1"}]}',
+        "repeated": '{"a":1,"a":2,"items":[{"id":"2"}]}',
+        "trailing": '{"items":[{"id":"3"}]} junk',
+        "second": '{"items":[{"id":"4"}]}, {"items":[]}',
+        "closed": '{"items":[{"id":"5"}]}]',
+        "cut": '{"items":[{"id":"6"}',
+        "empty": "",
+        "null": None,
+        "no items": "{}",
+    }
+    pages = spark.createDataFrame(list(bodies.items()), "url string, body string").withColumn(
+        "fetched_at", F.lit(0).cast("timestamp"))
+    assert {(r.url, r.id) for r in landed.search_hits(pages, ["url"]).collect()} == {("good", "1"), ("repeated", "2")}
+    rejects = {r.url: r.reason for r in landed.search_rejects(pages).collect()}
+    assert rejects.pop("no items") == "no_items"
+    assert rejects == dict.fromkeys(["trailing", "second", "closed", "cut", "empty", "null"], "invalid_json")

@@ -139,3 +139,19 @@ def test_knn_many_ranges_sharing_one_centre(spark):
             assert out[k].salary_from == pytest.approx(brute(hi, 1, 2)), k
         if hi is None and lo is not None:
             assert out[k].salary_to == pytest.approx(brute(lo, 2, 1)), k
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_knn_with_a_far_outlier(spark, exact):
+    from jobprep.operators.knn import impute_knn
+
+    # Made-up salaries: many donors close together, one of a thousand billion, and receivers near both.
+    rows = [(i, 50_000 + 7 * i, None) for i in range(3000)] + [(3000, 10**12, None)]
+    rows += [(4000 + i, None, 50_003 + 211 * i) for i in range(90)] + [(5000, None, 10**11), (5001, None, 1)]
+    out = {r.k: r for r in impute_knn(spark.createDataFrame(rows, "k long, lo long, hi long"), "k", "lo", "hi",
+                                      exact=exact).collect()}
+    donors = [(k, lo) for k, lo, _ in rows if lo is not None]
+    for k, lo, hi in rows:
+        if lo is None:
+            near = sorted(donors, key=lambda d: (abs(d[1] - hi), d[0]))[:5]
+            assert out[k].salary_from == pytest.approx(sum(v for _, v in near) / 5)
