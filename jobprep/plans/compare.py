@@ -231,6 +231,15 @@ def best_cleaning_combination(spark: SparkSession, tables_dir: str) -> DataFrame
     return evaluate_variants(df, build=best_combination_variant)
 
 
+def outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outlier rates of the z-score and IQR rules, and the isolation forest's overall rate beside them."""
+    flagged = cleaning.flag_isolation_forest(spark, tables_dir).agg(
+        F.lit("all").alias("grp"), F.lit("isolation_forest").alias("method"), F.count_if("outlier").alias("flagged"),
+        F.try_divide(F.lit(100.0) * F.count_if("outlier"), F.count(F.lit(1))).alias("percent"),
+    )
+    return cleaning.outlier_rates(spark, tables_dir).unionByName(flagged)
+
+
 def profile_and_compare_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole profiling job: missing-value profile, outlier report, method comparison and
     recommendations, saved together in one folder.  Returns one row per saved report."""
@@ -239,7 +248,7 @@ def profile_and_compare_cleaning(spark: SparkSession, tables_dir: str) -> DataFr
         "missing_overall": cleaning.missing_overall,
         "missing_by_column": cleaning.missing_by_column,
         "missing_salary_by_group": cleaning.missing_salary_by_group,
-        "outlier_rates": cleaning.outlier_rates,
+        "outlier_rates": outlier_report,
         "method_comparison": compare_cleaning_methods,
         "recommendations": cleaning.recommend_cleaning,
     }

@@ -37,3 +37,8 @@ def test_best_combination_uses_same_holdout(spark, sf001):
     rows = {r.variant: r for r in C.evaluate_cleaning_variants(spark, sf001).collect()}
     assert best[0].n == rows["group_mean"].n
     assert best[0].std <= rows["group_mean"].std
+
+
+def test_outlier_report_has_the_forest_rate(spark, sf001):
+    [row] = C.outlier_report(spark, sf001).where("method = 'isolation_forest'").collect()
+    assert row.grp == "all" and row.flagged > 0 and 0 < row.percent <= 5.1
