@@ -7,6 +7,10 @@ so none is missed, however the run is cut into lines.  Places are joined on fing
 content extends the match both ways to the run's ends.  Each window is matched with its first place only, so a
 passage in a third of all documents costs one row per place and never a pair of places.
 
+By default one word is enough, so every line that occurs earlier goes: headers and footers of a few words, and the
+whole lines of a passage that starts or ends inside a line.  Blank lines are not compared.  They go only where no
+kept line stands on either side, so paragraphs stay apart.
+
 Everything runs on built-in functions.  Lines travel as hashes; texts move once, to be cut.
 """
 
@@ -21,55 +25,69 @@ BLANK = "[\\x20\\x09-\\x0D]+"
 
 
 def _line_words(line: Column) -> Column:
-    """Number of words of a line; a blank line counts as one, so that every line moves a window on."""
-    return F.greatest(F.size(F.filter(F.split(line, BLANK), lambda w: w != "")), F.lit(1))
+    """Number of words of a line."""
+    return F.size(F.filter(F.split(line, BLANK), lambda w: w != ""))
 
 
 def _windows(docs: DataFrame, id_col: str, text: str, min_words: int) -> DataFrame:
-    """``(place, stop, fingerprint, content)`` of every window of at least ``min_words`` words, both ways."""
+    """``(place, after, stop, fingerprint, content)`` of every window of at least ``min_words`` words, both ways.
+
+    ``after`` is the number of the line after the last one with words before the window.
+    """
     lines = (
         docs.where(F.col(text).isNotNull())
-        .select(row_key(F.col(id_col), F.col(text)).alias("key"), F.col(id_col).alias("id"), F.posexplode(
-            F.transform(F.split(F.col(text), "\n"), lambda x: F.struct(
-                F.xxhash64(x).alias("hash"), F.hash(x).alias("check"), _line_words(x).alias("words")))
-        ).alias("at", "line"))
-        .select("key", "id", "at", "line.*")
+        .select(row_key(F.col(id_col), F.col(text)).alias("key"), F.col(id_col).alias("id"),
+                F.split(F.col(text), "\n").alias("lines"))
+        .select("key", "id", F.size("lines").alias("n"), F.posexplode(F.transform("lines", lambda x: F.struct(
+            F.xxhash64(x).alias("hash"), F.hash(x).alias("check"), _line_words(x).alias("words")))).alias("at", "line"))
+        .select("key", "id", "n", "at", "line.*").where("words > 0")
         .repartition("key").dropDuplicates(["key", "at"])
     )
     in_doc = Window.partitionBy("key")
-    placed = lines.withColumn("end", F.sum("words").over(in_doc.orderBy("at"))).withColumn("begin", F.col("end") - F.col("words"))
-    item = F.struct("at", "hash", "check", "words")
+    by_line = in_doc.orderBy("at")
+    before, behind = F.lag("at").over(by_line), F.lead("at").over(by_line)
+    placed = lines.select(
+        "key", "id", "hash", "check", "words", F.sum("words").over(by_line).alias("end"),
+        F.coalesce(before + 1, F.lit(0)).alias("after"),
+        F.when(before.isNull(), 0).otherwise(F.col("at")).alias("start"),  # blank lines at the text's ends belong
+        F.when(behind.isNull(), F.col("n")).otherwise(F.col("at") + 1).alias("stop"),  # to the line next to them
+    ).withColumn("begin", F.col("end") - F.col("words"))
+    item = F.struct("start", "after", "stop", "hash", "check", "words")
     ahead = F.collect_list(item).over(in_doc.orderBy("begin").rangeBetween(0, min_words - 1))
     back = F.collect_list(item).over(in_doc.orderBy("end").rangeBetween(-(min_words - 1), 0))
     both = placed.select("key", "id", ahead.alias("ahead"), back.alias("back"))
-    framed = both.select("key", "id", F.explode(F.array("ahead", "back")).alias("w"))
+    framed = both.select("key", "id", F.explode(F.array_distinct(F.array("ahead", "back"))).alias("w"))
     first, last = F.element_at("w", 1), F.element_at("w", -1)
     return (
         framed.where(F.aggregate("w", F.lit(0), lambda n, x: n + x["words"]) >= min_words)
         .select(
-            F.struct("id", "key", first["at"].alias("start")).alias("place"), (last["at"] + 1).alias("stop"),
+            F.struct("id", "key", first["start"].alias("start")).alias("place"),
+            first["after"].alias("after"), last["stop"].alias("stop"),
             F.array_min("w.hash").alias("fingerprint"),
             F.struct(F.xxhash64("w.hash"), F.hash("w.check")).alias("content"),
         )
     )
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = 1) -> DataFrame:
     """``(key, spans)``: per document that repeats earlier lines, the runs ``{start, stop}`` of their numbers.
 
     A line is repeated if it lies in a run of consecutive lines that has at least ``min_words`` words and also
     starts earlier: in a document with a smaller id (null first, then by ``key``), or further up in the same one.
+    Raise ``min_words`` for texts whose short lines must stay although others have them too, such as program code.
+    Blank lines are not compared; they go between two repeated lines, and between one and an end of the text.
     ``key`` is ``row_key`` of id and text; rows that are equal in both are one document.
     """
     windows = saved(_windows(docs, id_col, text, min_words), "windows")
     same = ["fingerprint", "content"]
     firsts = windows.groupBy(*same).agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    later = windows.join(firsts, same).where("place > first").select("place.key", "place.start", "stop")
-    # Merge overlapping and touching windows of a document.
+    firsts = saved(firsts.drop("last"), "firsts")  # apart from the join, so that Spark can split a very common line there
+    later = windows.join(firsts, same).where("place > first").select("place.key", "place.start", "after", "stop")
+    # Merge windows of a document that overlap, touch or have only blank lines between them.
     upto = Window.partitionBy("key").orderBy("start", "stop")
     reach = F.max("stop").over(upto.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
-        later.withColumn("opens", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))
+        later.withColumn("opens", F.coalesce((F.col("after") > reach).cast("int"), F.lit(1)))
         .withColumn("run", F.sum("opens").over(upto))
         .groupBy("key", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     )
@@ -88,7 +106,7 @@ def _cut(text: Column, spans: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = 50,
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = 1,
                            spans: str | None = None) -> DataFrame:
     """The documents without their repeated lines; every row and all columns stay.
 

@@ -165,13 +165,46 @@ def test_repeated_lines(spark, docs):
     long, other = "one " * 50, "two " * 30
     rows = [(1, f"{long}\nx", 0), (2, f"y\n{long}\nx\nz", 0), (3, long, 0), (4, f"{other}\n{other[:80]}", 0), (5, other, 0), (None, None, 0), (6, "", 0)]
     table = spark.createDataFrame(rows, "doc_id long, text string, _spans int")
-    cut = lines.without_repeated_lines(table, spans="gone")
+    cut = lines.without_repeated_lines(table, min_words=50, spans="gone")
     found = {r.doc_id: r.text for r in cut.collect()}
     assert found == {1: f"{long}\nx", 2: "y\nz", 3: "", 4: rows[3][1], 5: other, None: None, 6: ""}
+    found = {r.doc_id: r.text for r in lines.without_repeated_lines(table).collect()}
+    assert found == {1: f"{long}\nx", 2: "y\nz", 3: "", 4: rows[3][1], 5: "", None: None, 6: ""}
     assert lines.without_repeated_lines(docs).count() == docs.count()
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_headers_footers_and_passages_that_begin_inside_a_line(spark):
+    head, foot = "Daily news", "All rights reserved."
+    passage = "end of a sentence.\nA whole line.\n\nAnother one.\nStart of"
+    texts = [f"{head}\n\nbody {i}\n\nmore {i}\n{foot}\n" for i in range(4)]
+    texts += [f"First {passage} this", f"Second {passage} that", f"{head}\n\n{foot}\n\n", "\n\n", "x\n\ny\n\nz", "u\n\ny\n\nv"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, [tuple(s) for s in r.gone]) for r in lines.without_repeated_lines(table, spans="gone").collect()}
+    assert found[0] == (texts[0], [])
+    for i in (1, 2, 3):
+        assert found[i] == (f"\nbody {i}\n\nmore {i}", [(0, 1), (5, 7)])
+    assert found[4] == (texts[4], [])
+    assert found[5] == ("Second end of a sentence.\nStart of that", [(1, 4)])
+    assert found[6] == ("", [(0, 5)])
+    assert found[7] == ("\n\n", []) and found[8] == (texts[8], [])
+    assert found[9] == ("u\n\n\nv", [(2, 3)])
+
+
+def test_repeated_lines_match_brute_force(spark, docs):
+    rows = sorted({(r.doc_id is not None, r.doc_id or 0, r.text) for r in docs.where("doc_id is not null and text is not null").collect()})
+    seen, exact = set(), {}
+    for _, i, text in rows:
+        exact[i] = []
+        for line in text.split("\n"):
+            if line.strip(" \t\n\v\f\r"):
+                if line not in seen:
+                    exact[i].append(line)
+                seen.add(line)
+    cut = lines.without_repeated_lines(docs.where("doc_id is not null and text is not null")).collect()
+    assert {r.doc_id: [x for x in r.text.split("\n") if x.strip(" \t\n\v\f\r")] for r in cut} == exact
+
+
 def test_sketches_estimate_likeness(spark, docs):
     a, b = " ".join(f"w{i}" for i in range(3000)), " ".join(f"w{i}" for i in range(1000, 4000))
     row = spark.createDataFrame([(a, b)], "a string, b string").select(
