@@ -8,7 +8,7 @@ prefixes, and truncation or budget questions are look-ups.
 
 No piece of such a model spans the start of a word (a blank after a non-blank), so the count at the end of a
 word is the count before it plus the word's own.  Whole texts are counted this way over their words, each new
-word being encoded once per worker; prefixes that end inside a word use the recurrence above within that word.
+word being counted once per worker with the recurrence above, which also serves prefixes that end inside a word.
 """
 
 from __future__ import annotations
@@ -47,7 +47,6 @@ class PrefixCounter:
         if inner:
             raise ValueError(f"pieces of this model span words: {inner!r}")
         self.fits = lru_cache(maxsize=500_000)(self._fits)
-        self.model = sp
         self.totals: dict[str, int] = {}
 
     def _merge(self, text: str) -> list[str]:
@@ -91,13 +90,12 @@ class PrefixCounter:
         return words
 
     def learn(self, texts: list[str]) -> None:
-        """Encode the words of some texts that are not known yet."""
+        """Count the words of some texts that are not known yet."""
         words = set().union(*map(self.split, texts))
         if len(self.totals) > WORDS_KEPT:  # keep what is still in use
             self.totals = {w: n for w in words if (n := self.totals.get(w))}
         self.totals[""] = self.word_counts(BLANK)[-1]  # the library adds no blank to an empty text
-        new = list(words.difference(self.totals))
-        self.totals.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
+        self.totals.update((w, self.word_counts(BLANK + w)[-1]) for w in words.difference(self.totals))
 
     def word_totals(self, text: str) -> list[int]:
         """Tokens of each word of a text; the sum of the first n is the count of the prefix they make up."""

@@ -117,6 +117,14 @@ def test_token_counts_match_the_library(texts):
         assert own.within(short, 7) == (exact[-1], max(i for i, n in enumerate(exact) if n <= 7))
 
 
+def test_new_words_are_counted_by_the_recurrence(monkeypatch):
+    own = token_counts.PrefixCounter(tokenizer("piece_bpe_32k.model"))
+    counted, recurrence = [], own.word_counts
+    monkeypatch.setattr(own, "word_counts", lambda word: counted.append(word) or recurrence(word))
+    assert own.count("river stone river") == own.prefix_counts("river stone river")[-1]
+    assert {"▁river", "▁stone"} <= set(counted[:3])  # before prefix_counts: the lone blank and each word once
+
+
 def test_token_store_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
