@@ -1,11 +1,11 @@
-"""Remove runs of lines that repeat earlier text, found by winnowing over line hashes.
+"""Remove runs of lines that repeat earlier text, found by hashes of windows of lines.
 
 Every line opens a window of the lines that start within the next ``min_words`` words, and closes one that
-reaches as far back.  The smallest line hash of a window is its fingerprint.  A repeated run of at least
-``min_words`` words holds such windows around each of its lines, and both places select the same fingerprints,
-so none is missed, however the run is cut into lines.  Places are joined on fingerprints; the windows' whole
-content extends the match both ways to the run's ends.  Each window is matched with its first place only, so a
-passage in a third of all documents costs one row per place and never a pair of places.
+reaches as far back.  A repeated run of at least ``min_words`` words holds such windows around each of its lines,
+so none is missed, however the run is cut into lines.  Windows are matched by a hash of their whole content, each
+with its first place only, so a passage in a third of all documents costs one row per place and never a pair of
+places.  Matching selected lines and comparing what stands around them would need all pairs: the first place of a
+line need not be where the run around it stood before.
 
 By default one word is enough, so every line that occurs earlier goes: headers and footers of a few words, and the
 whole lines of a passage that starts or ends inside a line.  Blank lines are not compared.  They go only where no
@@ -30,7 +30,7 @@ def _line_words(line: Column) -> Column:
 
 
 def _windows(docs: DataFrame, id_col: str, text: str, min_words: int) -> DataFrame:
-    """``(place, after, stop, fingerprint, content)`` of every window of at least ``min_words`` words, both ways.
+    """``(place, after, stop, content)`` of every window of at least ``min_words`` words, both ways.
 
     ``after`` is the number of the line after the last one with words before the window.
     """
@@ -63,7 +63,6 @@ def _windows(docs: DataFrame, id_col: str, text: str, min_words: int) -> DataFra
         .select(
             F.struct("id", "key", first["start"].alias("start")).alias("place"),
             first["after"].alias("after"), last["stop"].alias("stop"),
-            F.array_min("w.hash").alias("fingerprint"),
             F.struct(F.xxhash64("w.hash"), F.hash("w.check")).alias("content"),
         )
     )
@@ -79,10 +78,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     ``key`` is ``row_key`` of id and text; rows that are equal in both are one document.
     """
     windows = saved(_windows(docs, id_col, text, min_words), "windows")
-    same = ["fingerprint", "content"]
-    firsts = windows.groupBy(*same).agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    firsts = windows.groupBy("content").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     firsts = saved(firsts.drop("last"), "firsts")  # apart from the join, so that Spark can split a very common line there
-    later = windows.join(firsts, same).where("place > first").select("place.key", "place.start", "after", "stop")
+    later = windows.join(firsts, "content").where("place > first").select("place.key", "place.start", "after", "stop")
     # Merge windows of a document that overlap, touch or have only blank lines between them.
     upto = Window.partitionBy("key").orderBy("start", "stop")
     reach = F.max("stop").over(upto.rowsBetween(Window.unboundedPreceding, -1))
