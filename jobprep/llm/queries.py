@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from jobprep.context import read_table
 from jobprep.llm import (
-    lines, mixing, multi_index, quality, repeats, simhash, sketches, token_counts, token_store, word_bpe,
+    collocations, lines, mixing, multi_index, packing, quality, repeats, simhash, sketches, token_counts, token_store, word_bpe,
 )
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]  # taken in turn by the sources in order of their names
 GOOD_SCORE = 0.3
 TOKEN_LIMIT = 4096
 STORE_END_ID = 2
+SEQUENCE_TOKENS = 2048
+SEQUENCE_END_ID = 0
 
 
 def tokenizer_file(name: str) -> str:
@@ -117,3 +119,16 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         sketches.as_text(F.col("sketch")).alias("fingerprint"), sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         alike(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"), alike(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
     )
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of ``SEQUENCE_TOKENS`` tokens; only longer ones are cut."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    return packing.packed(pieces, SEQUENCE_TOKENS).select(
+        F.col("id").alias("doc_id"), "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most rather than apart."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), least=30, covered=80, top=2000)

@@ -7,6 +7,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +68,14 @@ def text_runs(texts, most: int) -> Iterator[list[str]]:
             run, size = [], 0
     if run:
         yield run
+
+
+def text_slices(texts: pa.Array, most: int) -> Iterator[tuple[int, pa.Array]]:
+    """An Arrow string column in slices of about ``most`` bytes, or one longer text, with the row each starts at."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        done = int(sizes[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, done + most, side="right")))
+        yield start, texts.slice(start, stop - start)
+        start = stop
