@@ -31,8 +31,8 @@ from jobprep.operators.stats import one_row
 
 LONGEST = 4
 BITS = 1 << 26  # of the bitmap of words that are frequent enough
-ROWS_PER_BUCKET = 2_000_000
-TEXT_AT_ONCE = 16_000_000  # bytes of text read together, or one longer text
+ROWS_PER_BUCKET = 1_000_000
+TEXT_AT_ONCE = 12_000_000  # bytes of text read together, or one longer text
 SEPARATORS = b".,;:!?\n\v\f\r"
 FOLD = bytes.maketrans(SEPARATORS + bytes(range(65, 91)), b"." * len(SEPARATORS) + bytes(range(97, 123)))
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -240,7 +240,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, total: int, least: int, row
         yield from settle()
 
     packed = _bucketed(docs, words.where(F.col("f") >= least), buckets, rows_per_bucket)
-    return packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(sort, "phrase array<long>, a long")
+    return packed.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket").mapInArrow(sort, "phrase array<long>, a long")
 
 
 def _exact(c: Column | str) -> Column:

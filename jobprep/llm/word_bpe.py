@@ -28,6 +28,8 @@ from jobprep.llm.rows import collector_paused, text_runs
 NEVER = np.iinfo(np.int32).max
 CHUNKS_KEPT = 250_000  # space-separated pieces of text whose encoding a worker keeps
 TEXT_AT_ONCE = 6_000_000  # characters of text encoded together, or one longer text
+IDS_AT_ONCE = 1_500_000  # the same where only ids are wanted
+IDS_KEPT = 48_000_000  # bytes of memory for pieces of text and their ids that a worker keeps then
 
 # Letters and digits of the first 256 code points, and contractions, as the vocabulary's word pattern has them.
 LETTER = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
@@ -65,6 +67,8 @@ class PairIndexEncoder:
             self.inner[ord(c)], self.final[ord(c)] = self.vocab[c], self.vocab[c + self.end]
         self.words: dict[str, tuple[int, str, str]] = {}
         self.chunks: dict[str, tuple[int, str, str]] = {}
+        self.chunk_ids: dict[str, bytes] = {}
+        self.chunk_bytes = 0
 
     @staticmethod
     def _spelled(spell, byte: int) -> str:
@@ -199,6 +203,22 @@ class PairIndexEncoder:
             out.append((sum([f[0] for f in found]), " ".join([f[1] for f in found]), " ".join([f[2] for f in found])))
         return out
 
+    def encode_ids(self, texts: list[str]) -> list[bytes]:
+        """Per text its ids alone, as 32-bit integers.  Much less is kept for them than for ``encode``."""
+        pieces = [t.replace("\n", " ").split(" ") for t in texts]
+        used = set().union(*pieces)
+        if self.chunk_bytes > IDS_KEPT:
+            self.chunk_ids, self.chunk_bytes = {}, 0
+        split = {c: self.split(c) for c in used.difference(self.chunk_ids)}
+        words = list({w for ws in split.values() for w in ws if type(w) is str})
+        ids = {w: found.tobytes() for w, found in zip(words, self.merge(words))}
+        ids |= {i: np.int32(i).tobytes() for i in self.special.values()}
+        for chunk, own in split.items():
+            self.chunk_ids[chunk] = found = b"".join([ids[w] for w in own])
+            self.chunk_bytes += len(chunk) + len(found) + 180  # two objects and their place in the table
+        known = self.chunk_ids
+        return [b"".join([known[c] for c in own]) for own in pieces]
+
 
 @lru_cache(maxsize=2)
 def _names(n: int) -> dict[int, str]:
@@ -238,6 +258,21 @@ def encoded(text: Column, tokenizer_file: str) -> Column:
     return encode(text)
 
 
+def token_ids(text: Column, tokenizer_file: str) -> Column:
+    """``array<int>`` per text: its token ids as in ``encoded``, without building what they decode to."""
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        own, found = encoder(tokenizer_file), []
+        for run in text_runs(texts, IDS_AT_ONCE):
+            with collector_paused():
+                found += own.encode_ids(run)
+        ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+
+    return encode(text)
+
+
 def encoded_digests(text: Column, tokenizer_file: str) -> Column:
     """As ``encoded``, but only the digests of both results, taken where they are made:
     ``struct<n_tokens, ids_sha256, decoded_sha256>``, the ids in decimal and joined by one space."""

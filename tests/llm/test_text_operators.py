@@ -151,6 +151,17 @@ def test_pair_index_encoding_matches_the_library(texts):
         assert decoded == own.library.decode(exact, skip_special_tokens=False)
 
 
+def test_ids_alone_are_the_same_with_a_small_cache(texts, docs, monkeypatch):
+    file = tokenizer("word_bpe_49k.json")
+    own, plain = word_bpe.PairIndexEncoder(file), [t or "" for t in texts]
+    exact = [own.library.encode(t, add_special_tokens=False).ids for t in plain]
+    monkeypatch.setattr(word_bpe, "IDS_KEPT", 1000)
+    found = [np.frombuffer(own.encode_ids([t])[0], dtype=np.int32).tolist() for t in plain]
+    assert found == exact and own.chunk_bytes < 10_000_000
+    rows = docs.select("doc_id", word_bpe.token_ids(F.col("text"), file).alias("ids")).where("doc_id is not null").collect()
+    assert all(r.ids == exact[r.doc_id] for r in rows)
+
+
 def test_repeated_passages_match_brute_force(docs):
     rows = docs.select("doc_id", "text").collect()
     raw, size = [(r.text or "").encode() for r in rows], 40
