@@ -21,8 +21,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut runs of lines that repeat earlier text.  A document that had nothing else goes."""
-    cut = lines.without_repeated_lines(docs, spans="_cut")
-    kept = cut.where((F.size("_cut") == 0) | (F.trim("text") != ""))
+    spans = rows.fresh(docs, "_cut")
+    cut = lines.without_repeated_lines(docs, spans=spans)
+    kept = cut.where((F.size(spans) == 0) | (F.trim("text") != ""))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
@@ -38,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document."""
-    ids = word_bpe.encoded(F.col("text"), queries.tokenizer_file("word_bpe_49k.json"))["ids"]
+    ids = word_bpe.token_ids(F.col("text"), queries.tokenizer_file("word_bpe_49k.json"))
     return docs.select("doc_id", "source", ids.alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
 
 
