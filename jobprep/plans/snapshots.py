@@ -10,9 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobprep.context import OUTPUT_KEY, checkpoint_dir, output_dir, read_table
+from jobprep.context import OUTPUT_KEY, checkpoint_dir, output_dir, read_table, reliable_checkpoint
 from jobprep.operators import normalize
-from jobprep.sources import landed, snapshots
+from jobprep.sources import json_files, landed, snapshots
 from jobprep.sources.csv_table import read_csv_table, write_csv_table
 
 # Snapshot prefixes and the path start of their files.
@@ -104,6 +104,40 @@ def combined_from_snapshots(files: DataFrame) -> DataFrame:
     return normalize.combine_sources(api_out, board_out).select(*COMBINED_COLUMNS)
 
 
+FOLDER_COLUMNS = ["source", "id", *[c for c in COMBINED_COLUMNS if c not in ("row_id", "source", "id")]]
+
+
+def load_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every posting in a folder of snapshot files, API records below ``landing/api/`` and
+    board records below ``landing/board/``.
+
+    A posting is a source and id.  Its newest record is the last one in the greatest path; ``first_path``,
+    ``last_path`` and ``n_files`` say which files hold it.  The table is saved beside two reports: files that are no
+    JSON array, and records without an id.
+    """
+    records, unreadable = json_files.read_array_files(spark, folder)
+    out = output_dir(spark, "snapshot_folder")
+    unreadable.write.parquet(f"{out}/unreadable_files")
+    parts = []
+    for source, schema, columns in (("api", landed.API_RECORD_SCHEMA, normalize.api_posting_columns("bigint")),
+                                    ("board", landed.BOARD_RECORD_SCHEMA, normalize.board_posting_columns("bigint"))):
+        own = records.where(F.col("path").startswith(f"landing/{source}/"))
+        parsed = own.select("path", "pos", F.from_json("record", schema).alias("r")).select("path", "pos", "r.*")
+        columns = columns | {"search_query": F.col("search_query"), "source": F.lit(source)}
+        if source == "board":
+            columns["skills"] = F.coalesce("skills", F.array().cast("array<string>"))
+        parts.append(parsed.select("path", "pos", *[columns[c].alias(c) for c in FOLDER_COLUMNS]))
+    rows = reliable_checkpoint(parts[0].unionByName(parts[1]))
+    rows.where(F.col("id").isNull()).select("source", "path", "pos").write.parquet(f"{out}/records_without_id")
+    fields = F.struct(*FOLDER_COLUMNS[2:])
+    by_file = rows.where(F.col("id").isNotNull()).groupBy("source", "id", "path").agg(F.max_by(fields, "pos").alias("r"))
+    newest = by_file.groupBy("source", "id").agg(
+        F.max_by("r", "path").alias("r"), F.min("path").alias("first_path"), F.max("path").alias("last_path"),
+        F.count(F.lit(1)).alias("n_files"))
+    newest.select("source", "id", "r.*", "first_path", "last_path", "n_files").write.parquet(f"{out}/postings")
+    return spark.read.parquet(f"{out}/postings")
+
+
 def _combined_root(spark: SparkSession, tables_dir: str) -> str:
     root = spark.conf.get(OUTPUT_KEY, None) or os.path.join(checkpoint_dir(spark), "output")
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
@@ -191,6 +225,21 @@ SELECT * FROM a UNION ALL SELECT * FROM b"""
 )
 
 
+_FOLDER_FIELDS = ", ".join(FOLDER_COLUMNS)
+# States ``load_snapshot_folder`` over a table of the files' paths and texts.
+LOAD_SNAPSHOT_FOLDER_SQL = (
+    "WITH " + _SQL_ELEMENTS.format(src="json_dumps")
+    + ", a AS (SELECT path, pos, " + _SQL_API_OBJ + " FROM e WHERE starts_with(path, 'landing/api/'))"
+    + ", b AS (SELECT path, pos, " + _SQL_BOARD_OBJ + " FROM e WHERE starts_with(path, 'landing/board/'))"
+    + ", u AS (SELECT * FROM a UNION ALL BY NAME SELECT * FROM b)"
+    + f""", k AS (SELECT source, id, min(path) AS first_path, max(path) AS last_path, count(DISTINCT path) AS n_files
+          FROM u WHERE id IS NOT NULL GROUP BY source, id),
+r AS (SELECT {_FOLDER_FIELDS} FROM u WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY path DESC, pos DESC) = 1)
+SELECT r.*, k.first_path, k.last_path, k.n_files FROM r JOIN k ON k.source = r.source AND k.id = r.id"""
+)
+
+
 def snapshot_api_records(spark: SparkSession, tables_dir: str, stamp: str | None = None) -> DataFrame:
     """Save the landed API records as a JSON snapshot ``api_vacancies_<stamp>`` and read it back."""
     df = read_table(spark, tables_dir, "api_vacancies")

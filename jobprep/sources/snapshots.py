@@ -1,8 +1,7 @@
 """Snapshot files: JSON arrays of records, the newest snapshot per prefix, JSON snapshots.
 
-A snapshot file is a row ``(path, body)``: the ``json_dumps`` table, or files read
-with ``read_snapshot_files``.  A JSON array cannot be split, so each file is
-parsed in one task; the files themselves spread over the cluster.
+A snapshot file is a row ``(path, body)`` of the ``json_dumps`` table, parsed in one task; the rows spread over the
+cluster.  Files in a folder, whatever their size, are read with ``jobprep.sources.json_files``.
 """
 
 from __future__ import annotations
@@ -14,38 +13,27 @@ from pyspark.sql import functions as F
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_snapshot_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Snapshot files matching a glob as ``(path, body, length, modified_at)`` rows."""
-    raw = spark.read.format("binaryFile").load(pattern)
-    return raw.select(
-        "path", F.decode(F.col("content"), "UTF-8").alias("body"), "length",
-        F.col("modificationTime").alias("modified_at"),
-    )
-
-
 def array_elements(body: Column) -> Column:
     """``array<struct<text, is_object>>`` of a JSON array body; null unless the body is a valid array.
 
     ``text`` is each element re-serialised as compact JSON, keys in their original
     order and non-ASCII text unescaped; ``is_object`` tells objects from other values.
     """
-    texts = F.from_json(body, "array<string>")
-    # Variants tell an object from a string that looks like one.  A body that no variant can hold (over 128 MiB, or an
-    # object with a repeated key) has none; its elements are then told by their first character.
-    variants = F.coalesce(
-        F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"),
-        F.array_repeat(F.lit(None).cast("variant"), F.json_array_length(body)),
-    )
+    # The same array with every string cut to one letter tells objects from strings that look like one.
+    bare = F.regexp_replace(F.regexp_replace(body, r"(?s)\\.", "_"), '"[^"]*"', '"s"')
     # Zipping parses the body once, not once for every element.
     zipped = F.transform(
-        F.arrays_zip(texts.alias("t"), variants.alias("v")),
-        lambda x: F.struct(
-            x["t"].alias("text"),
-            (x["t"].startswith("{") & F.coalesce(F.schema_of_variant(x["v"]).startswith("OBJECT"), F.lit(True)))
-            .alias("is_object"),
-        ),
+        F.arrays_zip(F.from_json(body, "array<string>").alias("t"), F.from_json(bare, "array<string>").alias("b")),
+        lambda x: F.struct(x["t"].alias("text"), F.coalesce(x["b"].startswith("{"), F.lit(False)).alias("is_object")),
     )
-    return F.when(F.json_array_length(body).isNotNull(), zipped)
+    return F.when(is_array(body), zipped)
+
+
+def is_array(body: Column) -> Column:
+    """Whether all of ``body`` is one valid JSON array; never null."""
+    # Followed by a zero in an array, one value makes two elements; broken or trailing text makes none, or another number.
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit(", 0]"))) == 2
+    return F.coalesce(whole & F.json_array_length(body).isNotNull(), F.lit(False))
 
 
 def json_records(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
@@ -63,10 +51,8 @@ def json_records(files: DataFrame, path: str = "path", body: str = "body") -> Da
 
 def invalid_arrays(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
     """Files whose body is not a valid JSON array, with the reason."""
-    reason = F.when(
-        F.json_array_length(body).isNull(),
-        F.when(F.try_parse_json(F.col(body)).isNull(), "not valid JSON").otherwise("not a JSON array"),
-    )
+    value = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit(", 0]"))) == 2
+    reason = F.when(~is_array(F.col(body)), F.when(value, "not a JSON array").otherwise("not valid JSON"))
     return files.select(F.col(path).alias("path"), reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
