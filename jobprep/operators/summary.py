@@ -152,13 +152,25 @@ def rank_groups_by_mean(df: DataFrame, key: str, value: str, name: str = "profes
     return ranked.select((F.col("_pos") + 1).cast("int").alias("rank"), name, "mean_salary", "rows")
 
 
-def histogram(df: DataFrame, value: str, bins: int = 30, by: str | None = None) -> DataFrame:
+def automatic_bins(df: DataFrame, value: str) -> int:
+    """Number of equal-width bins that suits the data: the greater of Sturges' and Freedman and Diaconis' rules."""
+    r = one_row(df, F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
+    if not r["n"] or r["lo"] == r["hi"]:
+        return min(r["n"], 1)
+    q1, q3 = global_quantiles(df, value, [0.25, 0.75])
+    spread = (r["hi"] - r["lo"]) / (2 * (q3 - q1) * r["n"] ** (-1 / 3)) if q3 > q1 else 0.0
+    return math.ceil(max(math.log2(r["n"]) + 1, spread))
+
+
+def histogram(df: DataFrame, value: str, bins: int | str = 30, by: str | None = None) -> DataFrame:
     """Equal-width histogram from min to max on shared edges, overall and per ``by`` group.
 
     Bin ``b`` holds ``lo_b <= x < hi_b``; the last bin also holds the maximum.  Every
     group lists every bin (empty ones with ``n = 0``).  A constant column gives one
-    bin from min to max.
+    bin from min to max.  ``bins="auto"`` takes their number from the data.
     """
+    if bins == "auto":
+        bins = automatic_bins(df, value)
     spark = df.sparkSession
     v = F.col(value)
     vals = df.where(v.isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobprep.context import output_dir, read_table, reliable_checkpoint
@@ -347,3 +347,32 @@ def first_postings_per_query(spark: SparkSession, tables_dir: str, n: int = 10)
         "search_query", F.col("rank").cast("int"), "page", "pos", last_segment_after(F.col("link"), "_").alias("id"),
         "title",
     )
+
+
+def refetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the crawlers must fetch again: failed search pages, hits without a record, links without a usable page."""
+    def listed(df: DataFrame, kind: str, target: str, reason: Column, wanted_by: Column, fetched_at: Column) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), F.col(target).alias("target"), reason.alias("reason"),
+                         wanted_by.cast("long").alias("wanted_by"), fetched_at.cast("timestamp").alias("fetched_at"))
+
+    none = F.lit(None)
+    pages = landed.latest_fetch(_api_pages(spark, tables_dir).select("url", "fetched_at", "body"), "url")
+    parsed = reliable_checkpoint(pages.select(
+        "url", "fetched_at", landed.parse_search_response(F.col("body")).alias("_p"), F.ltrim("body").startswith("{").alias("_object"),
+        (F.get_json_object("body", "$.found").try_cast("double") == 0).alias("_empty")))
+    usable = F.col("_object") & (F.col("_p.items").isNotNull() | F.coalesce("_empty", F.lit(False)))
+    failed = parsed.where(F.col("_p").isNull() | ~usable)
+    api_pages = listed(failed, "api_page", "url", F.when(F.col("_p").isNull(), "invalid").otherwise("error"), F.lit(0), F.col("fetched_at"))
+
+    hits = landed.parsed_hits(parsed.where("_object"), ["url"]).where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    known = read_table(spark, tables_dir, "api_vacancies").select("id").distinct()
+    api_records = listed(hits.join(known, "id", "left_anti"), "api_record", "id", F.lit("missing"), F.col("n"), none)
+
+    links = _latest_links(spark, tables_dir).groupBy(F.col("link").alias("url")).agg(F.count(F.lit(1)).alias("n"))
+    latest = landed.latest_fetch(_board_pages(spark, tables_dir).select("url", "fetched_at", "body"), "url")
+    titles = extract_fields(latest, "body", ["url", "fetched_at"], {"title": BOARD_FIELDS["title"]}).select(
+        "url", "fetched_at", F.col("title").isNotNull().alias("_good"))
+    board = titles.join(links, "url", "full").where(~F.coalesce("_good", F.lit(False)))
+    reason = F.when(F.col("_good").isNull(), "missing").otherwise("no_title")
+    board_pages = listed(board, "board_page", "url", reason, F.coalesce("n", F.lit(0)), F.col("fetched_at"))
+    return api_pages.unionByName(api_records).unionByName(board_pages)

@@ -6,11 +6,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobprep.context import output_dir, reliable_checkpoint
-from jobprep.operators import impute, outliers
+from jobprep.operators import impute, outliers, summary
 from jobprep.operators.stats import clamp, one_row, quantiles, sized
 from jobprep.plans import cleaning
 from jobprep.plans.common import SQL_MID_DEFAULT, postings, with_default_salary
@@ -258,3 +258,39 @@ def profile_and_compare_cleaning(spark: SparkSession, tables_dir: str) -> DataFr
         job(spark, tables_dir).write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "report string, rows bigint, path string")
+
+
+def posting_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures behind data-quality charts: columns with gaps, outliers per rule, and the salary distribution.
+
+    The outlier report, with the isolation forest's rate beside the two rules, is saved.
+    """
+    outlier_report(spark, tables_dir).write.parquet(f"{output_dir(spark, 'posting_quality')}/outliers")
+    gaps = cleaning.missing_by_column(spark, tables_dir).where("grp = 'all' and missing > 0")
+    at = F.row_number().over(Window.orderBy(F.desc("missing"), "column"))  # one row per column
+    none = F.lit(None).cast("double")
+    rates = cleaning.outlier_rates(spark, tables_dir).where("grp = 'all'")
+    salary = with_default_salary(postings(spark, tables_dir)).select("s")
+    bars = summary.histogram(salary, "s", bins="auto")
+    total = F.sum("n").over(Window.partitionBy())  # one row per bin
+    return (
+        gaps.select(F.lit("missing").alias("section"), at.alias("rank"), F.col("column").alias("item"), none.alias("lo"), none.alias("hi"), F.col("missing").alias("n"), "percent")
+        .union(rates.select(F.lit("outliers"), F.when(F.col("method") == "iqr", 2).otherwise(1), "method", none, none, "flagged", "percent"))
+        .union(bars.select(F.lit("salary"), F.col("bin") + 1, F.lit(None).cast("string"), "lo", "hi", "n", F.lit(100.0) * F.col("n") / total))
+    )
+
+
+POSTING_QUALITY_REPORT_SQL = f"""
+WITH s AS (SELECT {SQL_MID_DEFAULT} AS s FROM vacancies WHERE {SQL_MID_DEFAULT} IS NOT NULL),
+f AS (SELECT count(*) AS n, min(s) AS lo, max(s) AS hi, quantile_cont(s, 0.75) - quantile_cont(s, 0.25) AS iqr FROM s),
+k AS (SELECT *, CASE WHEN n = 0 THEN 0 WHEN lo = hi THEN 1 ELSE CAST(ceil(greatest(log2(n) + 1,
+        CASE WHEN iqr > 0 THEN (hi - lo) / (2 * iqr * pow(n, -1.0 / 3)) ELSE 0 END)) AS BIGINT) END AS bins FROM f),
+b AS (SELECT n, hi AS top, i, bins, lo + i * (hi - lo) / bins AS lo, CASE WHEN i = bins - 1 THEN hi ELSE lo + (i + 1) * (hi - lo) / bins END AS hi
+      FROM (SELECT *, unnest(range(bins)) AS i FROM k)),
+m AS ({cleaning.MISSING_BY_COLUMN_SQL}), o AS ({cleaning.OUTLIER_RATES_SQL})
+SELECT 'missing' AS section, CAST(row_number() OVER (ORDER BY missing DESC, "column") AS INTEGER) AS rank, "column" AS item,
+       NULL::DOUBLE AS lo, NULL::DOUBLE AS hi, missing AS n, percent FROM m WHERE grp = 'all' AND missing > 0
+UNION ALL SELECT 'outliers', CASE WHEN method = 'iqr' THEN 2 ELSE 1 END, method, NULL, NULL, flagged, percent FROM o WHERE grp = 'all'
+UNION ALL SELECT 'salary', CAST(i + 1 AS INTEGER), NULL, lo, hi, c, 100.0 * c / n
+FROM (SELECT b.*, (SELECT count(*) FROM s WHERE s >= b.lo AND (s < b.hi OR (b.i = b.bins - 1 AND s = b.top))) AS c FROM b)
+"""

@@ -60,8 +60,8 @@ def read_array_files(spark: SparkSession, folder: str, rows_per_task: int = 1_00
     """The objects in all JSON array files below ``folder``, and the files that hold no such array.
 
     Returns ``(path, pos, record)``, with ``pos`` counting a file's objects from 0, and ``(path)``.  Elements that are
-    not objects are skipped.  A file counts only if all of it is one valid array; empty, cut-off and other files give
-    no rows.  Paths are relative to ``folder``.
+    not objects are skipped.  A file counts only if all of it is one valid array; cut-off and other files give no rows.
+    Files without a single byte are in neither result: Spark passes over them.  Paths are relative to ``folder``.
     """
     pieces = _pieces(spark, folder)
     joined = pieces.join(_numbered(pieces, rows_per_task), "at").groupBy("path", "element").agg(

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from jobprep.plans import snapshots as S
+from jobprep.sources import json_files
 from jobprep.sources import snapshots as snap
 from jobprep.sources.csv_table import read_csv_table, write_csv_table
 from tests.oracle import assert_same
@@ -63,3 +64,54 @@ def test_combined_table_is_reused(spark, sf001):
     first = S.build_combined_postings(spark, sf001)
     second = S.build_combined_postings(spark, sf001)
     assert first.inputFiles() == second.inputFiles()
+
+
+# Made-up file texts: what counts as one JSON array, and which of its elements are objects.
+ARRAYS = {
+    "repeated keys": ('[{"id":"1","id":"2"},"{x}",5]', ['{"id":"1","id":"2"}']),
+    "mixed": (' [ 5 , "a}b\\"}" , [{"q":1}], {"id":"}{\\\\","n":{"m":[{}]}} ,null, {"id":"é\\n"}\n,7 ]\n',
+              ['{"id":"}{\\\\","n":{"m":[{}]}}', '{"id":"é\\n"}']),
+    "empty": ("[]", []), "no objects": ("[5]", []), "object first": ('[{"a":1},5]', ['{"a":1}']),
+    "text after": ('[{"id":1.50}] x', None), "object": ('{"a":{"b":1}}', None), "cut": ('[{"id":1},{"a"', None),
+    "cut after an object": ('[{"id":1}', None), "last comma": ('[{"id":1},]', None), "no comma": ('[{"id":1} {"id":2}]', None),
+    "two arrays": ('[{"id":1}][{"id":2}]', None), "first comma": ('[,{"a":1}]', None), "open": ("[", None), "close": ("]", None),
+}
+
+
+def test_only_whole_arrays_and_their_objects_count(spark):
+    files = spark.createDataFrame([(k, body) for k, (body, _) in ARRAYS.items()], "path string, body string")
+    _assert_arrays(snap.json_records(files).collect(), snap.invalid_arrays(files).collect())
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 3])
+def test_files_are_read_in_pieces(spark, rows_per_task):
+    folder = tempfile.mkdtemp(prefix="jobprep-json-")
+    os.makedirs(f"{folder}/a b+%41")
+    for name, (body, _) in ARRAYS.items():
+        with open(f"{folder}/a b+%41/{name}", "w", encoding="utf-8") as f:
+            f.write(body)
+    records, bad = json_files.read_array_files(spark, folder, rows_per_task)
+    cut = len("a b+%41/")
+    _assert_arrays([r.asDict() | {"path": r.path[cut:]} for r in records.collect()], [{"path": r.path[cut:]} for r in bad.collect()])
+
+
+def test_a_large_array_is_shared_by_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="jobprep-json-")
+    with open(f"{folder}/large.json", "w") as f:
+        f.write("[" + ",".join(f'{{"id":"{i}","t":"}}, {{{i}"}}' for i in range(30_000)) + "]")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        records, bad = json_files.read_array_files(spark, folder)
+        rows = sorted(records.collect(), key=lambda r: r.pos)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert bad.count() == 0 and [r.record for r in rows] == [f'{{"id":"{i}","t":"}}, {{{i}"}}' for i in range(30_000)]
+
+
+def _assert_arrays(records, bad):
+    found = {}
+    for r in sorted(records, key=lambda r: r["pos"]):
+        found.setdefault(r["path"], []).append(r["record"])
+    assert found == {k: objects for k, (_, objects) in ARRAYS.items() if objects}
+    assert {r["path"] for r in bad} == {k for k, (_, objects) in ARRAYS.items() if objects is None}
