@@ -42,6 +42,11 @@ def missing_by_column(df: DataFrame, cols: list[str], by: str | None = None) ->
     )
 
 
+def columns_with_gaps(profile: DataFrame, group: str = "all") -> DataFrame:
+    """One group's rows of ``missing_by_column`` without complete columns, most gaps first, ties by column."""
+    return profile.where((F.col("grp") == group) & (F.col("missing") > 0)).orderBy(F.desc("missing"), "column")
+
+
 def missing_by_group(df: DataFrame, value: str, dims: list[str]) -> DataFrame:
     """Rows, rows with null ``value`` and their percent, per value of each dimension column."""
     tags = [F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("grp")) for d in dims]
