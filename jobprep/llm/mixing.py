@@ -4,15 +4,15 @@ Each source has a target number of words.  A document enters the mix as often as
 ``floor(target / size)`` times for certain, and once more with the remaining probability.  Independent draws
 would miss the targets, so the cube method decides: it moves the probabilities of undecided documents through
 directions that change neither the expected words nor the expected number of documents, until each one is 0 or
-1.  At most two documents of a group stay undecided.  Groups of a large source run apart; what they leave goes
-into the next round, until one small group per source is left to land.
+1.  At most two documents of each class of sizes stay undecided.  Groups of a large source run apart; what they
+leave goes into the next round, until one group per source is left to land, its long documents first.
 """
 
 from __future__ import annotations
 
 import random
-from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from jobprep.operators.stats import one_row, ordered_positions
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 EXACT = 1e-9
+LANDING = 12  # documents of a source that are rounded together at the end
 
 
 def n_words(text: Column) -> Column:
@@ -53,12 +54,12 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float = 3.0) ->
     return ranked.withColumn("target", F.least(limit, F.col("_weight") * rate)).drop("_weight")
 
 
-def cube(chances: list[float], sizes: list[int], draw: random.Random, land: bool) -> list[float]:
-    """Chances after the flight: all 0 or 1 but for at most two, or for none if they are to ``land``.
+def fly(chances: np.ndarray, sizes: np.ndarray, draw: random.Random) -> np.ndarray:
+    """Chances after the flight: all 0 or 1 but for at most two.
 
     Moves keep the sums of chances and of chance times size, and leave every chance as it was on average.
     """
-    p = list(chances)
+    p, size = chances.tolist(), sizes.tolist()
     held: list[int] = []
 
     def move(direction: list[float]) -> None:
@@ -77,28 +78,81 @@ def cube(chances: list[float], sizes: list[int], draw: random.Random, land: bool
         if 0 < p[i] < 1:
             held.append(i)
             if len(held) == 3:
-                a, b, c = (sizes[j] for j in held)
+                a, b, c = (size[j] for j in held)
                 scale = max(abs(b - c), abs(c - a), abs(a - b))
                 move([(b - c) / scale, (c - a) / scale, (a - b) / scale] if scale else [1.0, -1.0, 0.0])
-    if land:  # of the few ways to round what is held, take the one nearest to the expected words
-        wanted = sum(p[i] * sizes[i] for i in held)
-        ways = list(product((0.0, 1.0), repeat=len(held)))
-        draw.shuffle(ways)
-        best = min(ways, key=lambda way: abs(sum(x * sizes[i] for x, i in zip(way, held)) - wanted))
-        for i, x in zip(held, best):
-            p[i] = x
+    return np.array(p)
+
+
+def landed(chances: np.ndarray, sizes: np.ndarray, wanted: float, draw: random.Random) -> np.ndarray:
+    """Of all ways to round a few chances, the one whose words are nearest to ``wanted``, then whose number is."""
+    ways = (np.arange(2 ** len(chances))[:, None] >> np.arange(len(chances)) & 1).astype(float)
+    off = np.abs(ways @ sizes - wanted)
+    best = np.flatnonzero(off <= off.min() + EXACT)
+    number = np.abs(ways[best].sum(axis=1) - chances.sum())
+    return ways[draw.choice(best[number == number.min()].tolist())]
+
+
+def shift(p: np.ndarray, at: np.ndarray, sizes: np.ndarray, words: float) -> float:
+    """Change the chances ``p[at]`` so that they expect so many more or fewer words, or as near as they can get.
+
+    Returns the change.  Small ones are linear in ``words``, so they cancel out on average.
+    """
+    before = p[at]
+    for room in (before * (1 - before), 1 - before if words > 0 else before):
+        most = (room * sizes).sum()
+        if 0 < abs(words) <= most:
+            break
+    share = np.clip(words / most, -1, 1) if most > 0 else 0.0
+    p[at] = np.clip(before + share * room, 0, 1)
+    return float(((p[at] - before) * sizes).sum())
+
+
+def cube(chances: np.ndarray, sizes: np.ndarray, draw: random.Random, land: bool) -> np.ndarray:
+    """Chances after flights among documents of like size: all 0 or 1 if they are to ``land``, else nearly all.
+
+    A long document hardly moves against short ones, so each class of sizes, one for every doubling, flies on its
+    own, the longest first.  To land, its last two documents are drawn, and the words by which they miss their
+    expectation change the chances of all shorter documents a little.  ``LANDING`` of the shorter documents wait
+    to the end and are rounded together.
+    """
+    p, size = np.array(chances, dtype=float), np.asarray(sizes, dtype=float)
+    undecided = np.flatnonzero((p > 0) & (p < 1))
+    undecided = undecided[np.argsort(-size[undecided], kind="stable")]
+    last = np.array([], dtype=int)
+    if land:
+        worded = undecided[size[undecided] > 0]
+        begin = max(0, min(len(worded) // 2, len(worded) - LANDING))
+        last = worded[np.unique(np.linspace(begin, len(worded) - 1, LANDING).astype(int))] if len(worded) else last
+    flying = np.setdiff1d(undecided, last, assume_unique=True)
+    flying = flying[np.argsort(-size[flying], kind="stable")]
+    doubling = np.frexp(size)[1]
+    missing = 0.0
+    for members in np.split(flying, np.flatnonzero(np.diff(doubling[flying])) + 1):
+        p[members] = fly(p[members], size[members], draw)
+        if not land:
+            continue
+        shorter = np.concatenate([flying[doubling[flying] < doubling[members[:1]].sum()], last])
+        below, above = (p[shorter] * size[shorter]).sum(), ((1 - p[shorter]) * size[shorter]).sum()
+        for i in members[(p[members] > 0) & (p[members] < 1)]:
+            misses = [missing + (p[i] - taken) * size[i] for taken in (0, 1)]
+            over = [max(0.0, miss - above, -miss - below) for miss in misses]  # what shorter documents can't make up for
+            taken = int(draw.random() < p[i]) if over[0] == over[1] else int(over[1] < over[0])
+            missing, p[i] = misses[taken], taken
+        missing -= shift(p, shorter, size[shorter], missing)
+    if len(last):
+        p[last] = landed(p[last], size[last], (p[last] * size[last]).sum() + missing, draw)
     return p
 
 
 def sampled(units: DataFrame, seed: int = 1, rows_per_group: int = 20_000) -> DataFrame:
     """Decide the ``chance`` of every row of ``(key, source, size, chance)``: the same rows with ``chosen``, 0 or 1."""
 
-    def fly(rows: pd.DataFrame) -> pd.DataFrame:
-        # Long documents first: those left to land, which decide how near the target is met, are then short.
+    def decide(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "order"], ascending=[False, True], kind="stable")
         first = rows.iloc[0]
         draw = random.Random(f"{seed} {first['round']} {first['order']}")
-        rows["chance"] = cube(rows["chance"].tolist(), rows["size"].tolist(), draw, bool(first["parts"] == 1))
+        rows["chance"] = cube(rows["chance"].to_numpy(), rows["size"].to_numpy(), draw, bool(first["parts"] == 1))
         return rows
 
     now, decided, turn = units.withColumn("order", F.xxhash64("key", F.lit(seed))), None, 0
@@ -109,7 +163,7 @@ def sampled(units: DataFrame, seed: int = 1, rows_per_group: int = 20_000) -> Da
             now.join(parts.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
             .withColumn("part", F.pmod(F.xxhash64("order", F.lit(turn)), "parts")).withColumn("round", F.lit(turn))
         )
-        flown = saved(grouped.groupBy("source", "part").applyInPandas(fly, grouped.schema), "mix")
+        flown = saved(grouped.groupBy("source", "part").applyInPandas(decide, grouped.schema), "mix")
         done = flown.where("chance in (0.0, 1.0)").select("key", "source", "size", F.col("chance").cast("int").alias("chosen"))
         decided = done if decided is None else decided.union(done)
         now = flown.where("chance not in (0.0, 1.0)").drop("parts", "part", "round")
