@@ -17,6 +17,7 @@ from jobprep.llm import (
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]  # taken in turn by the sources in order of their names
 GOOD_SCORE = 0.3
+REPEATED_WORDS = 5  # a shorter run of lines goes only as a header or footer
 TOKEN_LIMIT = 4096
 STORE_END_ID = 2
 SEQUENCE_TOKENS = 2048
@@ -97,7 +98,7 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that repeat earlier text, and which lines went."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return lines.without_repeated_lines(docs, spans="removed_lines")
+    return lines.without_repeated_lines(docs, min_words=REPEATED_WORDS, spans="removed_lines", edges=True)
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
