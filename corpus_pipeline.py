@@ -22,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut runs of lines that repeat earlier text.  A document that had nothing else goes."""
     spans = rows.fresh(docs, "_cut")
-    cut = lines.without_repeated_lines(docs, spans=spans)
+    cut = lines.without_repeated_lines(docs, min_words=queries.REPEATED_WORDS, spans=spans, edges=True)
     kept = cut.where((F.size(spans) == 0) | (F.trim("text") != ""))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
