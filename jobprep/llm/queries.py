@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobprep.context import read_table
 from jobprep.llm import (
-    collocations, lines, mixing, multi_index, packing, quality, repeats, simhash, sketches, token_counts, token_store, word_bpe,
+    collocations, lines, mixing, multi_index, packing, quality, repeats, simhash, token_counts, token_store, word_bpe,
 )
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]  # taken in turn by the sources in order of their names
@@ -101,27 +101,6 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.without_repeated_lines(docs, min_words=REPEATED_WORDS, spans="removed_lines", edges=True)
 
 
-def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited text, and how alike they and neighbours are.
-
-    The edited text ends with the start of the next document instead of its own second half.
-    """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = docs.withColumn("sketch", sketches.sketch(F.col("text")))
-    paired = sketches.with_next(marked, "doc_id", {"next_text": "text", "next_sketch": "sketch"})
-    n = F.char_length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    both = paired.select("doc_id", n.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-    done = both.select("*", sketches.sketch(F.col("edited")).alias("edited_sketch"))
-    alike = sketches.resemblance
-    return done.select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        sketches.as_text(F.col("sketch")).alias("fingerprint"), sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        alike(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"), alike(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
-    )
-
-
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of ``SEQUENCE_TOKENS`` tokens; only longer ones are cut."""
     docs = read_table(spark, tables_dir, "documents")
