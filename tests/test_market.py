@@ -68,6 +68,20 @@ def test_skills_named_in_texts(spark, odd_dir):
     }
 
 
+def test_texts_are_not_sent_to_every_task(spark, odd_dir):
+    # Made-up postings: each has its own hundred words and lists one of them.
+    word = F.concat(F.lit("w"), F.col("id") * 100)
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.concat(F.lit("w"), F.col("id") * 100 + i)), " ")
+    row = spark.read.parquet(os.path.join(odd_dir, "vacancies.parquet")).limit(1).drop("row_id", "id", "title", "skills", "description")
+    made = spark.range(4000).select(F.col("id").alias("row_id"), F.col("id").cast("string").alias("id"), F.lit("").alias("title"), text.alias("description"), F.array(word).alias("skills"))
+    folder = _with_tables(odd_dir, vacancies=made.crossJoin(row))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", 4 << 20)
+    try:
+        assert market.complete_skills(spark, folder).where("size(skills) = 1 and size(added) = 0").count() == 4000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_predictions_do_not_see_test_salaries(spark, odd_dir):
     rows = spark.read.parquet(os.path.join(odd_dir, "vacancies.parquet"))
     first = {r.row_id: r for r in salary_model.predict_salaries(spark, odd_dir).collect()}
