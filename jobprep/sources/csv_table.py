@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_FILE = 20_000  # a file whose fields may span lines is read by one task
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -13,10 +14,14 @@ _OPTIONS = {
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a header CSV folder with no index column; white space around values is kept."""
+    """Write a header CSV folder with no index column; white space around values is kept.
+
+    No file has more than ``ROWS_PER_FILE`` rows.
+    """
     (
         df.write.mode(mode)
         .options(**_OPTIONS)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

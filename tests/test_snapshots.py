@@ -49,6 +49,13 @@ def test_latest_prefers_trimmed(spark):
     assert got == {"api_vacancies": rows[1][0], "board_jobs": rows[3][0]}
 
 
+def test_csv_files_stay_small(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="jobprep-csv-"), "t")
+    write_csv_table(spark.range(0, 45_000, 1, 1), path)
+    assert len([x for x in os.listdir(path) if x.endswith(".csv")]) == 3
+    assert read_csv_table(spark, path, "id long").distinct().count() == 45_000
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up values: commas, quotes, line breaks, no-break spaces, padding, non-ASCII.
     vals = ['a,b', 'say "hi"', "line1\nline2", "\xa0nbsp\xa0", "  padded  ", "Ёлка", "", None, "\r\nx"]
