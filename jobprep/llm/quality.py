@@ -4,14 +4,15 @@ A Bradley-Terry model says that document i is preferred to j with probability ``
 ``s`` is a weighted sum of features of the whole text, so the weights follow from a logistic loss on feature
 differences of pairs (one good, one bad document).  Documents are then cut at a quantile of the score.
 
-Training uses at most ``max_labelled`` labelled documents, chosen by a hash of their id, whatever the size of
-the corpus: a few dozen weights do not gain from more.  Scoring reads every text once, with no shuffle.
+Training uses every labelled document.  They are dealt into blocks by a hash, and each good document of a block is
+compared with each bad one, so the work grows with the labels.  Scoring reads every text once, with no shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from jobprep.context import reliable_checkpoint
+from jobprep.operators.stats import quantiles
+
 PUNCTUATION = b".,;:?'\"()-"
 CLOSING = b".!?"
 
@@ -86,35 +90,37 @@ class PairwiseRanker:
         return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def fit_ranker(x: np.ndarray, good: np.ndarray, at_cut: float = 0.5, quantile: float | None = None,
-               pairs: int = 200_000, ridge: float = 1e-3, seed: int = 7) -> PairwiseRanker:
-    """Fit the weights on random (good, bad) pairs by Newton's method on the logistic loss.
+def block_loss(x: np.ndarray, n_good: int, w: np.ndarray) -> np.ndarray:
+    """Gradient and curvature, in one array, of the logistic loss over all pairs of the first ``n_good`` rows and the rest."""
+    up, down = x[:n_good], x[n_good:]
+    wrong = 1 / (1 + np.exp(np.clip((up @ w)[:, None] - (down @ w)[None, :], -500, 500)))  # chance the model gives to the wrong order
+    gradient = wrong.sum(axis=0) @ down - wrong.sum(axis=1) @ up
+    bend = wrong * (1 - wrong)
+    across = up.T @ bend @ down
+    curvature = (up.T * bend.sum(axis=1)) @ up + (down.T * bend.sum(axis=0)) @ down - across - across.T
+    return np.concatenate([gradient, curvature.ravel(), [wrong.size]])
 
-    ``quantile`` places the cut; by default it is the share of bad documents, so that as many documents fall
-    below the cut as were labelled bad.  Without both kinds of label there are no preferences: every document
-    then scores the same, above the cut only if the labels are good.
-    """
-    mean, scale = x.mean(axis=0), x.std(axis=0)
-    scale[scale < 1e-9] = 1.0
-    z = (x - mean) / scale
-    up, down = np.flatnonzero(good), np.flatnonzero(~good)
-    w = np.zeros(x.shape[1])
-    if not len(up) or not len(down):
-        return PairwiseRanker(mean, scale, w, -1.0 if len(up) else 1.0, 1.0, at_cut)
-    rng = np.random.default_rng(seed)
-    diff = z[rng.choice(up, pairs)] - z[rng.choice(down, pairs)]
+
+def fit_weights(blocks: DataFrame, mean: np.ndarray, scale: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Weights by Newton's method on the mean loss of all pairs.  A block has its features in ``x``, good documents first."""
+    w = np.zeros(N_FEATURES)
     for _ in range(25):
-        p = 1 / (1 + np.exp(np.clip(diff @ w, -500, 500)))  # chance the model gives to the wrong order
-        gradient = -(diff * p[:, None]).mean(axis=0) + ridge * w
-        curvature = (diff * (p * (1 - p))[:, None]).T @ diff / pairs + ridge * np.eye(len(w))
+
+        def losses(batches: Iterator[pa.RecordBatch], w: np.ndarray = w) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(N_FEATURES * (N_FEATURES + 1) + 1)
+            for batch in batches:
+                for n_good, x in zip(batch["n_good"].to_pylist(), batch["x"]):
+                    total += block_loss((x.values.to_numpy().reshape(-1, N_FEATURES) - mean) / scale, n_good, w)
+            yield pa.RecordBatch.from_pydict({"total": [total.tolist()]})
+
+        total = np.sum([r.total for r in blocks.mapInArrow(losses, "total array<double>").collect()], axis=0)
+        gradient = total[:N_FEATURES] / total[-1] + ridge * w
+        curvature = total[N_FEATURES:-1].reshape(N_FEATURES, N_FEATURES) / total[-1] + ridge * np.eye(N_FEATURES)
         step = np.linalg.solve(curvature, gradient)
         w = w - step
         if np.abs(step).max() < 1e-6:
             break
-    at = float((~good).mean()) if quantile is None else quantile
-    # Half way between the scores on either side, so that a gap between good and bad is cut in its middle.
-    cut = float(np.quantile(z @ w, [at * 0.98, at + (1 - at) * 0.02]).mean())
-    return PairwiseRanker(mean, scale, w, cut, 1.0, at_cut)
+    return w
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
@@ -124,29 +130,42 @@ def features(text: pa.Array) -> pa.Array:
 
 
 def train(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id", text: str = "text",
-          max_labelled: int = 20_000, at_cut: float = 0.5, quantile: float | None = None) -> PairwiseRanker:
-    """Learn a ranker from labelled documents.
+          at_cut: float = 0.5, quantile: float | None = None, block: int = 500) -> PairwiseRanker:
+    """Learn a ranker from all labelled documents.
 
     ``labels`` has one row per labelled id and ``good`` says from it whether that document is good; rows where
-    it is null are left out, as are ids without a document.  At most ``max_labelled`` labels are used, the ones
-    with the smallest hash of their id.
+    it is null are left out, as are ids without a document.  ``quantile`` places the cut; by default it is the share of
+    bad documents, so that as many documents fall below the cut as were labelled bad.  Without both kinds of label there
+    are no preferences: every document then scores the same, above the cut only if the labels are good.  About ``block``
+    documents are compared with each other, more if one kind is rare.
     """
-    chosen = (
-        labels.select(F.col(id_col).alias("_labelled"), good.cast("boolean").alias("_good"))
-        .where(F.col("_good").isNotNull() & F.col("_labelled").isNotNull())
-        .orderBy(F.xxhash64("_labelled"), "_labelled", "_good").limit(max_labelled)
-    )
-    # ``chosen`` has at most ``max_labelled`` small rows, so it can go to every task.
-    rows = (
-        docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
-        .join(F.broadcast(chosen), F.col("_id") == F.col("_labelled"))
-        .select(features("_text").alias("x"), "_good", F.xxhash64("_id", "_text").alias("_order"))
-        .toArrow().sort_by("_order").to_pydict()
-    )
-    x = np.array(rows["x"], dtype=float).reshape(-1, N_FEATURES)
-    if not len(x):
-        x, rows["_good"] = np.zeros((1, N_FEATURES)), [True]
-    return fit_ranker(x, np.array(rows["_good"], dtype=bool), at_cut, quantile)
+    chosen = labels.select(F.col(id_col).alias("_labelled"), good.cast("boolean").alias("_good")).where(F.col("_good").isNotNull())
+    rows = reliable_checkpoint(
+        docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).join(chosen, F.col("_id") == F.col("_labelled"))
+        .select(features("_text").alias("x"), "_good", F.xxhash64("_id", "_text").alias("_order")))
+    each = [F.col("x")[i] for i in range(N_FEATURES)]
+    known = rows.agg(F.count_if("_good").alias("up"), F.count_if(~F.col("_good")).alias("down"),
+                     F.array(*[F.avg(x) for x in each]).alias("mean"), F.array(*[F.stddev_pop(x) for x in each]).alias("scale")).first()
+    if not known.up or not known.down:
+        flat = np.zeros(N_FEATURES)
+        return PairwiseRanker(flat, flat + 1, flat, 1.0 if known.down else -1.0, 1.0, at_cut)
+    mean, scale = np.array(known.mean), np.array(known.scale)
+    scale[scale < 1e-9] = 1.0
+    n_blocks = max(1, min((known.up + known.down) // block, min(known.up, known.down) // 10))
+    in_order = F.array_sort(F.collect_list(F.struct((~F.col("_good")).alias("bad"), "_order", "x")))
+    blocks = reliable_checkpoint(
+        rows.groupBy(F.pmod("_order", F.lit(n_blocks)).alias("_block")).agg(F.count_if("_good").alias("n_good"), in_order.alias("_rows"))
+        .select("n_good", F.flatten("_rows.x").alias("x")))
+    ranker = PairwiseRanker(mean, scale, fit_weights(blocks, mean, scale), 0.0, 1.0, at_cut)
+
+    @F.arrow_udf("double")
+    def raw(x: pa.Array) -> pa.Array:
+        return pa.array(ranker.raw(x.flatten().to_numpy().reshape(-1, N_FEATURES)), type=pa.float64())
+
+    at = known.down / (known.up + known.down) if quantile is None else quantile
+    # Half way between the scores on either side, so that a gap between good and bad is cut in its middle.
+    sides = quantiles(rows.select(raw("x").alias("s")), "s", [at * 0.98, at + (1 - at) * 0.02], out="q").first().q
+    return replace(ranker, cut=float(np.mean(sides)))
 
 
 def quality_score(ranker: PairwiseRanker, text: Column) -> Column:

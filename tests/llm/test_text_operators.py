@@ -74,6 +74,18 @@ def test_quality_on_held_out_documents(spark, docs):
     assert docs.select(quality.quality_score(none, F.col("text")).alias("s")).where("s between 0 and 1").count() == docs.count()
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made-up texts: 21,000 short ones, a third of them good.  The cut lies where a third of all labelled documents is above.
+    table = spark.range(21_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a tree, a house").otherwise("TREE!!! HOUSE!!!").alias("text"))
+    blocks = spark.createDataFrame([(2, [float(i * i % 7) for i in range(5 * quality.N_FEATURES)])], "n_good int, x array<double>")
+    x = np.array(blocks.first().x).reshape(5, -1)
+    w = quality.fit_weights(blocks, np.zeros(quality.N_FEATURES), np.ones(quality.N_FEATURES))
+    pairs = np.array([x[i] - x[j] for i in range(2) for j in range(2, 5)])
+    assert np.allclose((pairs / (1 + np.exp(pairs @ w))[:, None]).mean(axis=0), 1e-3 * w, atol=1e-6)  # the least loss of all pairs
+    ranker = quality.train(table, table.select("doc_id", (F.col("doc_id") % 3 == 0).alias("good")), F.col("good"))
+    assert ranker.mean[3] == pytest.approx(2 / 3)  # the mean share of capitals, over all labels
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == docs.count()
