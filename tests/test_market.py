@@ -43,6 +43,12 @@ def test_similar_sets_in_parts(spark):
             assert [s for _, s in sorted(found[k])] == pytest.approx(alike)
 
 
+def test_parts_are_searched_in_tasks_of_their_own(spark):
+    sets = spark.range(40).select("id", F.lit("a").alias("g"), F.array(F.lit("all"), F.col("id").cast("string")).alias("e"))
+    plan = market.most_similar(sets, "id", ["g"], "e", 5, sets_per_task=4)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(g#\d+, _part#\d+, 10\), REPARTITION_BY_NUM", plan)
+
+
 def _with_tables(source, **tables):
     """A new folder with links to a folder's tables, but for those given here."""
     folder = tempfile.mkdtemp(prefix="jobprep-tables-")
