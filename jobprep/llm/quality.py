@@ -129,6 +129,16 @@ def features(text: pa.Array) -> pa.Array:
     return pa.array([text_features(x) for x in text.to_pylist()], type=pa.list_(pa.float64()))
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(x, _good, _order)``: features and label of every labelled document, and a hash of its id and text.
+
+    Texts are measured where they are read, so that the join with the labels moves a few numbers per document.
+    """
+    chosen = labels.select(F.col(id_col).alias("_labelled"), good.cast("boolean").alias("_good")).where(F.col("_good").isNotNull())
+    measured = docs.select(F.col(id_col).alias("_id"), features(text).alias("x"), F.xxhash64(id_col, text).alias("_order"))
+    return measured.join(chosen, F.col("_id") == F.col("_labelled")).select("x", "_good", "_order")
+
+
 def train(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_id", text: str = "text",
           at_cut: float = 0.5, quantile: float | None = None, block: int = 500) -> PairwiseRanker:
     """Learn a ranker from all labelled documents.
@@ -139,10 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_i
     are no preferences: every document then scores the same, above the cut only if the labels are good.  About ``block``
     documents are compared with each other, more if one kind is rare.
     """
-    chosen = labels.select(F.col(id_col).alias("_labelled"), good.cast("boolean").alias("_good")).where(F.col("_good").isNotNull())
-    rows = reliable_checkpoint(
-        docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).join(chosen, F.col("_id") == F.col("_labelled"))
-        .select(features("_text").alias("x"), "_good", F.xxhash64("_id", "_text").alias("_order")))
+    rows = reliable_checkpoint(labelled_features(docs, labels, good, id_col, text))
     each = [F.col("x")[i] for i in range(N_FEATURES)]
     known = rows.agg(F.count_if("_good").alias("up"), F.count_if(~F.col("_good")).alias("down"),
                      F.array(*[F.avg(x) for x in each]).alias("mean"), F.array(*[F.stddev_pop(x) for x in each]).alias("scale")).first()

@@ -86,6 +86,16 @@ def test_quality_learns_from_every_label(spark):
     assert ranker.mean[3] == pytest.approx(2 / 3)  # the mean share of capitals, over all labels
 
 
+def test_quality_measures_texts_before_they_meet_labels(spark, docs):
+    labels = docs.select("doc_id", F.lit(True).alias("good")).distinct()
+    rows = quality.labelled_features(docs, labels, F.col("good"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("ArrowEvalPython")  # the join stands above: no text is shuffled for it
+    found = {r._order: r.x for r in rows.collect()}
+    texts = docs.where("doc_id is not null").select("text", F.xxhash64("doc_id", "text").alias("o")).collect()
+    assert found == {r.o: quality.text_features(r.text) for r in texts}
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == docs.count()
