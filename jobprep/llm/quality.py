@@ -171,7 +171,9 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_i
 
     at = known.down / (known.up + known.down) if quantile is None else quantile
     # Half way between the scores on either side, so that a gap between good and bad is cut in its middle.
-    sides = quantiles(rows.select(raw("x").alias("s")), "s", [at * 0.98, at + (1 - at) * 0.02], out="q").first().q
+    # Scores are saved, as each pass and each filter over them would else compute them again, in a Python worker of its own.
+    scores = reliable_checkpoint(rows.select(raw("x").alias("s")))
+    sides = quantiles(scores, "s", [at * 0.98, at + (1 - at) * 0.02], out="q").first().q
     return replace(ranker, cut=float(np.mean(sides)))
 
 

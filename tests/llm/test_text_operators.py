@@ -96,6 +96,14 @@ def test_quality_measures_texts_before_they_meet_labels(spark, docs):
     assert found == {r.o: quality.text_features(r.text) for r in texts}
 
 
+def test_quality_computes_scores_once_for_the_cut(spark, monkeypatch):
+    table = spark.range(40).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a tree").otherwise("TREE!!!").alias("text"))
+    read, plain = [], quality.quantiles
+    monkeypatch.setattr(quality, "quantiles", lambda df, *args, **named: read.append(df) or plain(df, *args, **named))
+    quality.train(table, table.select("doc_id", (F.col("doc_id") % 2 == 0).alias("good")), F.col("good"))
+    assert "EvalPython" not in read[0].where("s is not null")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == docs.count()
